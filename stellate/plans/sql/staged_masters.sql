@@ -1,0 +1,16 @@
+-- First batch in which each master number has an applied write.
+customer_first AS (
+    SELECT nk_number, min(batch_no) AS first_batch FROM shopper_feed
+    WHERE first_name IS NOT NULL AND last_name IS NOT NULL
+      AND length(rtrim(first_name, ' ')) <= 255 AND length(rtrim(last_name, ' ')) <= 255
+    GROUP BY nk_number
+), article_first AS (
+    SELECT nk_number, min(batch_no) AS first_batch FROM product_feed
+    WHERE name IS NOT NULL AND length(rtrim(name, ' ')) <= 255
+      AND (description IS NULL OR length(rtrim(description, ' ')) <= 255)
+    GROUP BY nk_number
+), store_first AS (
+    SELECT nk_number, min(batch_no) AS first_batch FROM outlet_feed
+    WHERE name IS NOT NULL AND length(rtrim(name, ' ')) <= 255
+    GROUP BY nk_number
+)
