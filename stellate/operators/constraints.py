@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def any_null(cols: Sequence[str]):
+    """True when any of ``cols`` is NULL."""
+    out = F.lit(False)
+    for c in cols:
+        out = out | F.col(c).isNull()
+    return out
+
+
 def check_unique(df: DataFrame, cols: Sequence[str], table_name: str = "") -> DataFrame:
     """Key values held by two or more rows.
 
@@ -21,7 +29,7 @@ def check_unique(df: DataFrame, cols: Sequence[str], table_name: str = "") -> Da
     hot value costs no more than a cold one.
     """
     cols = list(cols)
-    present = df.where(F.greatest(*[F.col(c).isNull().cast("int") for c in cols]) == 0)
+    present = df.where(~any_null(cols))
     text = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
     return (
         present.groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences"))

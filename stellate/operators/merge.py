@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stellate.operators.constraints import any_null
 from stellate.session import cut_lineage, shuffle_partitions
 
 
@@ -70,7 +71,7 @@ def check_key_unique(df: DataFrame, key: Sequence[str], what: str = "source") ->
     """Raise when a non-null key occurs twice (a repeated upsert source key)."""
     key = _cols(key)
     dup = (
-        df.where(F.greatest(*[F.col(k).isNull().cast("int") for k in key]) == 0)
+        df.where(~any_null(key))
         .groupBy(*key).count().where("count > 1").limit(1).collect()
     )
     if dup:

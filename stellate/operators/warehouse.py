@@ -141,6 +141,19 @@ def fact_rows(grain: DataFrame, now: datetime, on_duplicate: str = "last") -> Da
     )
 
 
+def load_fact_from_grain(fact: DataFrame | None, grain: DataFrame, now: datetime, on_duplicate: str = "last") -> DataFrame:
+    """The sale fact's next state from the sale grain (see ``sale_grain``).
+
+    New rows get unique ids above the current maximum, numbered by the
+    winning staging sale id; matched keys take the new measures and stamp and
+    keep their id and dimension keys.
+    """
+    rows = fact_rows(grain, now, on_duplicate)
+    if fact is None:
+        return assign_ids(rows.withColumn("id", F.lit(None).cast("long")), ["_sale_id", "nk"]).select(*FACT_SALE.names)
+    return upsert(fact, rows, "nk", FACT_SALE.update_cols, order_by=["_sale_id"], source_unique=True)
+
+
 def load_fact_sale(
     fact: DataFrame | None,
     sales: DataFrame,
@@ -152,16 +165,10 @@ def load_fact_sale(
     on_duplicate: str = "last",
     zone: str = "UTC",
 ) -> DataFrame:
-    """The sale fact's next state: grain keys upserted with amount and value.
-
-    New rows get unique ids above the current maximum, numbered by the
-    winning staging sale id; matched keys take the new measures and stamp and
-    keep their id and dimension keys.
-    """
-    rows = fact_rows(sale_grain(sales, dim_customer, dim_article, dim_store, key_mode, zone), now, on_duplicate)
-    if fact is None:
-        return assign_ids(rows.withColumn("id", F.lit(None).cast("long")), ["_sale_id", "nk"]).select(*FACT_SALE.names)
-    return upsert(fact, rows, "nk", FACT_SALE.update_cols, order_by=["_sale_id"], source_unique=True)
+    """Join staged sales to the dimensions, derive the keys and upsert the
+    measures into the fact (``fact`` is ``None`` for an empty table)."""
+    grain = sale_grain(sales, dim_customer, dim_article, dim_store, key_mode, zone)
+    return load_fact_from_grain(fact, grain, now, on_duplicate)
 
 
 def null_date_sales(sales: DataFrame) -> DataFrame:

@@ -144,13 +144,20 @@ class Pipeline:
             dims.append(dim)
         return dims[0], dims[1], dims[2]
 
+    def grain(self, staging: Staging, dims: tuple[DataFrame, DataFrame, DataFrame], key_mode: str = "natural") -> DataFrame:
+        """Staged sales joined to the dimensions with their grain keys,
+        written once: the fact load and the key-collision report share it."""
+        name = "sale_grain" if key_mode == "natural" else f"sale_grain_{key_mode}"
+        if name in self.written:
+            return self.store.read(name, self.written[name])
+        return self.materialise(name, wh.sale_grain(staging.sales, *dims, key_mode=key_mode))
+
     def load_fact(
         self, staging: Staging, dims: tuple[DataFrame, DataFrame, DataFrame], now: datetime,
         current: DataFrame | None = None, key_mode: str = "natural",
     ) -> DataFrame:
-        customer, article, store = dims
-        fact = wh.load_fact_sale(current, staging.sales, customer, article, store, now, key_mode=key_mode)
-        fact = self.materialise("fact_sale", fact)
+        grain = self.grain(staging, dims, key_mode)
+        fact = self.materialise("fact_sale", wh.load_fact_from_grain(current, grain, now))
         raise_if_any(check_unique(fact, ["nk"], "fact_sale"), "fact_sale nk unique")
         return fact
 

@@ -28,17 +28,16 @@ def apply_recommended_conf(builder: SparkSession.Builder) -> SparkSession.Builde
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory;
-    a job that needs reliable checkpoints fails early when neither is set.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory.
+    Only when neither is set does the session's own warehouse folder
+    (``spark.sql.warehouse.dir``) receive a ``_checkpoints`` folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared, "
-            "reliable location before running loads"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/_checkpoints"
     sc_dir = spark.sparkContext.getCheckpointDir()
     if not sc_dir:
         spark.sparkContext.setCheckpointDir(root)

@@ -98,7 +98,10 @@ def values_source(spark: SparkSession, rows: Iterable[Sequence], schema: T.Struc
         (F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()).alias(f.name)
         for f in schema.fields
     ])
-    bad = checks.where(F.greatest(*[F.col(f.name).cast("int") for f in schema.fields]) > 0)
+    failed = F.lit(False)
+    for f in schema.fields:
+        failed = failed | F.col(f.name)
+    bad = checks.where(failed)
     if rows and bad.limit(1).count() > 0:
         raise ValueError("literal rows hold values that do not fit the declared types")
     return typed
