@@ -1,22 +1,6 @@
 -- Staging sales: writes with a price whose three numbers were staged by the
 -- write's batch; last write wins for numbers and measures, the first write
 -- keeps sale_date; ids rank keys by their first applied write.
-WITH {staged_masters}, applied AS (
-    SELECT DISTINCT s.* FROM sale_feed s
-    JOIN customer_first c ON c.nk_number = s.customer_number AND c.first_batch <= s.batch_no
-    JOIN store_first t ON t.nk_number = s.store_number AND t.first_batch <= s.batch_no
-    JOIN article_first a ON a.nk_number = s.article_number AND a.first_batch <= s.batch_no
-    WHERE s.price IS NOT NULL
-), ordered AS (
-    SELECT *,
-           row_number() OVER (PARTITION BY nk ORDER BY seq DESC) AS newest,
-           row_number() OVER (PARTITION BY nk ORDER BY batch_no, seq) AS oldest
-    FROM applied
-), firsts AS (
-    SELECT nk, batch_no AS first_batch, seq AS first_seq, sale_date FROM ordered WHERE oldest = 1
-)
-SELECT CAST(row_number() OVER (ORDER BY f.first_batch, f.first_seq) AS BIGINT) AS id,
-       o.nk, o.customer_number, o.store_number, o.article_number, f.sale_date,
-       o.price, o.amount, o.created_by
-FROM ordered o JOIN firsts f USING (nk)
-WHERE o.newest = 1
+WITH {staging_ctes}
+SELECT id, nk, customer_number, store_number, article_number, sale_date, price, amount, created_by
+FROM stage_sale

@@ -102,9 +102,15 @@ class TableStore:
         reader.close()
         return "\n".join(lines)
 
-    def publish(self, manifest: str, tables: dict[str, int]) -> int:
-        """Atomically point readers at a set of complete table versions."""
+    def publish(self, manifest: str, tables: dict) -> int:
+        """Atomically point readers at a set of complete table versions.
+
+        Entries whose name starts with ``_`` are progress markers (for
+        example the epochs a stream has applied) stored with the set.
+        """
         for name, version in tables.items():
+            if name.startswith("_"):
+                continue  # progress markers, not table versions
             if not self.is_complete(name, version):
                 raise RuntimeError(f"cannot publish incomplete {name} v{version}")
         folder = f"{self.root}/_manifests/{manifest}"
