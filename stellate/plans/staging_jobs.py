@@ -41,8 +41,9 @@ def stage_articles(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_stores(spark: SparkSession, root: str) -> DataFrame:
     """Staging store table; colliding names are reported, not dropped."""
-    staged = Pipeline(spark, root).stage_stores()
-    store_name_report(staged)
+    pipe = Pipeline(spark, root)
+    staged = pipe.stage_stores()
+    pipe.materialise("stage_store_name_collisions", store_name_report(staged))
     return staged.select("id", "nk_number", "name", "created_by")
 
 
@@ -277,3 +278,17 @@ def ingest_source_tables(spark: SparkSession, root: str) -> DataFrame:
 def extract_source_partitioned(spark: SparkSession, root: str, column: str = "seq", slices: int = 8) -> DataFrame:
     """The sale feed read in parallel slices of an integer column."""
     return src.extract_partitioned(lambda: src.read_feed(spark, root, "sale_feed"), column, slices)
+
+
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected feed rows per feed, delivery batch and reason."""
+    _, quarantine = Pipeline(spark, root).stage_with_quarantine()
+    batches = None
+    for feed in ("shopper_feed", "product_feed", "outlet_feed", "sale_feed"):
+        part = src.read_feed(spark, root, feed).select(F.lit(feed).alias("feed"), "seq", "batch_no").dropDuplicates(["seq"])
+        batches = part if batches is None else batches.unionByName(part)
+    return (
+        quarantine.join(batches, ["feed", "seq"])
+        .groupBy("feed", "batch_no", "reason")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
