@@ -21,8 +21,9 @@ from pyspark.sql import types as T
 
 from stellate.session import shuffle_partitions
 
-# A key table at most this many rows is broadcast instead of shuffled.
-BROADCAST_ROWS = 2_000_000
+# A key table at most this many rows is broadcast instead of shuffled
+# (a few columns of one million rows stay well under 100 MB per executor).
+BROADCAST_ROWS = 1_000_000
 
 
 def hot_keys(df: DataFrame, cols: Sequence[str], partitions: int | None = None) -> dict[str, list[tuple]]:
@@ -110,3 +111,24 @@ def lookup_join(
     )
     cond = (b[big_key] == s[small_key]) & (b["_salt"] == s["_salt_s"])
     return b.join(s, cond, how).drop(s[small_key]).drop("_salt", "_salt_s")
+
+
+def lookup_joins(
+    big: DataFrame,
+    lookups: Sequence[tuple[str, DataFrame, str]],
+    how: str = "inner",
+    salt_from: str | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Chain ``lookup_join`` over several key tables ``(big_col, small, small_key)``.
+
+    Key tables are counted first; hot keys are measured (in one pass) only
+    for the columns whose key table is too large to broadcast.
+    """
+    sizes = [small.count() for _, small, _ in lookups]
+    shuffled = [col for (col, _, _), n in zip(lookups, sizes) if n > BROADCAST_ROWS]
+    hot = hot_keys(big, shuffled, partitions) if shuffled and salt_from else {}
+    out = big
+    for (col, small, small_key), n in zip(lookups, sizes):
+        out = lookup_join(out, small, col, small_key, how, hot.get(col, ()), salt_from, small_rows=n)
+    return out

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stellate.operators.constraints import too_long
 from stellate.operators.merge import assign_ids, max_id, net_effect, upsert
-from stellate.operators.skew import hot_keys, lookup_join
+from stellate.operators.skew import lookup_joins
 
 TEXT_LIMIT = 255
 
@@ -137,15 +137,16 @@ def resolve_sale_writes(
     flagship store, best sellers) salted so no task receives a third of the
     rows.
     """
-    hot = hot_keys(sales, ["customer_number", "store_number", "article_number"], partitions)
-    out = sales
-    for prefix, table, col in (
-        ("c", customers, "customer_number"),
-        ("s", stores, "store_number"),
-        ("a", articles, "article_number"),
-    ):
-        keys = _key_table(table, prefix)
-        out = lookup_join(out, keys, col, f"_{prefix}_nk", "left", hot.get(col, ()), salt_from="seq")
+    lookups = [
+        (col, _key_table(table, prefix), f"_{prefix}_nk")
+        for prefix, table, col in (
+            ("c", customers, "customer_number"),
+            ("s", stores, "store_number"),
+            ("a", articles, "article_number"),
+        )
+    ]
+    out = lookup_joins(sales, lookups, "left", salt_from="seq", partitions=partitions)
+    for prefix in ("c", "s", "a"):
         known = F.col(f"_{prefix}_batch") <= F.col("batch_no")
         out = out.withColumn(f"_{prefix}_id", F.when(known, F.col(f"_{prefix}_id"))).drop(f"_{prefix}_batch")
     return (

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stellate.functions.keys import date_key, fact_key, time_key
 from stellate.operators.constraints import check_not_null, check_unique
 from stellate.operators.merge import assign_ids, max_id, upsert
-from stellate.operators.skew import hot_keys, lookup_join
+from stellate.operators.skew import lookup_joins
 from stellate.specs import DIM_ARTICLE, DIM_CUSTOMER, DIM_STORE, FACT_SALE, TableSpec
 
 LOADER = "etl"
@@ -102,11 +102,11 @@ def sale_grain(
         small_key = "id"
     else:
         raise ValueError(f"unknown key_mode {key_mode!r}")
-    hot = hot_keys(dated, [p[0] for p in pairs], partitions)
-    out = dated
-    for col, dim, prefix in pairs:
-        keys = dim.select(F.col(small_key).alias(f"_{prefix}_k"), F.col("id").alias(f"_{prefix}_dim"))
-        out = lookup_join(out, keys, col, f"_{prefix}_k", "inner", hot.get(col, ()), salt_from="id")
+    lookups = [
+        (col, dim.select(F.col(small_key).alias(f"_{prefix}_k"), F.col("id").alias(f"_{prefix}_dim")), f"_{prefix}_k")
+        for col, dim, prefix in pairs
+    ]
+    out = lookup_joins(dated, lookups, "inner", salt_from="id", partitions=partitions)
     return out.select(
         F.col("id").alias("_sale_id"),
         F.col("nk").alias("_sale_nk"),

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stellate.functions import calendar as cal
-from stellate.operators.skew import hot_keys, lookup_join
-from stellate.plans.pipeline import LOAD_CLOCK, Pipeline
-from stellate.plans.warehouse_jobs import SPAN_COLUMNS, _sale_date_span, fact_from_feeds, pipe_dims
+from stellate.operators.skew import lookup_joins
+from stellate.plans.pipeline import LOAD_CLOCK
+from stellate.plans.warehouse_jobs import _sale_date_span, fact_from_feeds, pipe_dims
 from stellate.session import shuffle_partitions
 
 
@@ -40,15 +40,15 @@ def fact_sale_enriched(spark: SparkSession, root: str, now: datetime = LOAD_CLOC
         F.col("id").cast("int").alias("_d"), "yearmonth", "weekdayname", "period"
     )
     times = cal.dim_time(spark).select(F.col("id").cast("int").alias("_t"), "daytimename")
-    hot = hot_keys(fact, ["id_dim_customer", "id_dim_article", "id_dim_store"])
-    out = fact
-    for col, dim, attrs in (
-        ("id_dim_customer", customer, [F.col("first_name"), F.col("last_name")]),
-        ("id_dim_article", article, [F.col("name").alias("article_name"), F.col("description")]),
-        ("id_dim_store", store, [F.col("name").alias("store_name")]),
-    ):
-        keys = dim.select(F.col("id").alias(f"_{col}"), *attrs)
-        out = lookup_join(out, keys, col, f"_{col}", "inner", hot.get(col, ()), salt_from="id")
+    lookups = [
+        (col, dim.select(F.col("id").alias(f"_{col}"), *attrs), f"_{col}")
+        for col, dim, attrs in (
+            ("id_dim_customer", customer, [F.col("first_name"), F.col("last_name")]),
+            ("id_dim_article", article, [F.col("name").alias("article_name"), F.col("description")]),
+            ("id_dim_store", store, [F.col("name").alias("store_name")]),
+        )
+    ]
+    out = lookup_joins(fact, lookups, "inner", salt_from="id")
     # Both generated dimensions are bounded (days of the sales span, 1,440
     # minutes) and are broadcast.
     out = out.join(F.broadcast(dates), F.col("id_dim_date") == F.col("_d")).join(
