@@ -99,17 +99,36 @@ def upsert(
     * A key repeated in the source is an error (checked unless the caller
       guarantees uniqueness with ``source_unique``).
 
-    One full outer join on the key; new rows alone are numbered.
+    A source of at most ``BROADCAST_ROWS`` rows (a daily batch) is broadcast
+    and the target is only scanned; a larger one takes one full outer join
+    on the key.  New rows alone are numbered.
     """
     key = _cols(key)
     insert_defaults = insert_defaults or {}
     if not source_unique:
         check_key_unique(source, key)
+    from stellate.operators.skew import BROADCAST_ROWS
+
+    source = cut_lineage(source)
+    small_source = source.count() <= BROADCAST_ROWS
     t_cols = [c for c in target.columns if c not in key]
     t = target.select(*key, *[F.col(c).alias(f"_t_{c}") for c in t_cols], F.lit(True).alias("_in_t"))
     s_cols = [c for c in source.columns if c not in key]
     s = source.select(*key, *[F.col(c).alias(f"_s_{c}") for c in s_cols], F.lit(True).alias("_in_s"))
-    joined = t.join(s, key, "full_outer")
+    if small_source:
+        # A small batch: the target is only scanned, never shuffled.  Its rows
+        # take their updates from the broadcast source; the source keys found
+        # in the target (at most the source's size) tell which rows are new.
+        kept_side = t.join(F.broadcast(s), key, "left")
+        matched = target.select(*key).join(F.broadcast(source.select(*key)), key, "left_semi")
+        new_side = (
+            s.join(F.broadcast(matched), key, "left_anti")
+            .select(*key, *[F.lit(None).alias(f"_t_{c}") for c in t_cols], F.lit(None).cast("boolean").alias("_in_t"),
+                    *[F.col(f"_s_{c}") for c in s_cols], "_in_s")
+        )
+        joined = kept_side.unionByName(new_side, allowMissingColumns=True)
+    else:
+        joined = t.join(s, key, "full_outer")
     in_t = F.coalesce(F.col("_in_t"), F.lit(False))
     in_s = F.coalesce(F.col("_in_s"), F.lit(False))
     out = []
