@@ -3,8 +3,8 @@
 Each runs for all jobs at once as an iterative DataFrame computation: one
 round is a join of the current frontier with the direct edges plus an
 anti-join against what is already known, and every round is checkpointed to
-reliable storage so the lineage stays short however many rounds a long
-chain needs.  The loop ends when a round discovers nothing; the driver only
+reliable storage (a written table, read back as a plain scan) so neither
+the lineage nor the plan grows however many rounds a long chain needs.  The loop ends when a round discovers nothing; the driver only
 sees one count per round.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stellate.session import cut_lineage
+from stellate.session import cut_plan
 
 
 def direct_edges(closure: DataFrame, links: DataFrame) -> DataFrame:
@@ -39,23 +39,33 @@ def reachable_pairs(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     ``k - 1``, so every pair is produced once at its shortest depth.
     """
     step = edges.select(F.col("parent").alias("_via"), F.col("child").alias("_to"))
-    frontier = cut_lineage(edges.select("id_dag", "parent", "child", F.lit(1).cast("long").alias("depth")))
-    known = frontier
+    frontier = cut_plan(edges.select("id_dag", "parent", "child", F.lit(1).cast("long").alias("depth")))
+    # Known pairs are the union of the checkpointed rounds: each round is
+    # written once and never recomputed.
+    rounds_found = [frontier]
     rounds = 0
     while rounds < max_rounds:
         rounds += 1
+        known = _union(rounds_found)
         grown = (
             frontier.join(step, frontier["child"] == step["_via"])
             .select("id_dag", "parent", F.col("_to").alias("child"), (F.col("depth") + 1).alias("depth"))
             .join(known.select("parent", "child"), ["parent", "child"], "left_anti")
             .groupBy("id_dag", "parent", "child").agg(F.min("depth").alias("depth"))
         )
-        grown = cut_lineage(grown)
+        grown = cut_plan(grown)
         if grown.isEmpty():
             break
-        known = cut_lineage(known.unionByName(grown))
+        rounds_found.append(grown)
         frontier = grown
-    return known
+    return _union(rounds_found)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def run_levels(links: DataFrame, edges: DataFrame, reach: DataFrame, max_rounds: int = 100_000) -> DataFrame:
@@ -66,27 +76,35 @@ def run_levels(links: DataFrame, edges: DataFrame, reach: DataFrame, max_rounds:
     preds = edges.groupBy(F.col("child").alias("link_id")).agg(F.count(F.lit(1)).alias("predecessors"))
     cyc = reach.where(F.col("parent") == F.col("child")).select(F.col("parent").alias("link_id"), F.lit(True).alias("_cyc")).distinct()
     base = nodes.join(preds, "link_id", "left").withColumn("predecessors", F.coalesce("predecessors", F.lit(0)).cast("long"))
-    levels = cut_lineage(base.where(F.col("predecessors") == 0).select("link_id", F.lit(0).alias("level")))
-    pending = cut_lineage(base.where(F.col("predecessors") > 0).select("link_id", "predecessors"))
+    # One state row per link; a round levels every link whose predecessors
+    # all have a level, with one checkpoint and one count per round.
+    state = cut_plan(base.select(
+        "link_id", "predecessors", F.when(F.col("predecessors") == 0, F.lit(0)).alias("level")
+    ))
+    leveled = state.where(F.col("level").isNotNull()).count()
     e = edges.select(F.col("parent").alias("_p"), F.col("child").alias("link_id"))
     rounds = 0
     while rounds < max_rounds:
         rounds += 1
         ready = (
-            e.join(pending.select("link_id", "predecessors"), "link_id")
-            .join(levels.select(F.col("link_id").alias("_p"), F.col("level").alias("_pl")), "_p", "left")
+            e.join(state.where(F.col("level").isNull()).select("link_id", "predecessors"), "link_id")
+            .join(state.where(F.col("level").isNotNull()).select(F.col("link_id").alias("_p"), F.col("level").alias("_pl")), "_p", "left")
             .groupBy("link_id", "predecessors")
             .agg(F.count("_pl").alias("_done"), F.max("_pl").alias("_top"))
             .where(F.col("_done") == F.col("predecessors"))
-            .select("link_id", (F.col("_top") + 1).alias("level"))
+            .select("link_id", (F.col("_top") + 1).alias("_new"))
+        )
+        state = cut_plan(
+            state.join(ready, "link_id", "left").select("link_id", "predecessors", F.coalesce("level", "_new").alias("level"))
         )
-        ready = cut_lineage(ready)
-        if ready.isEmpty():
+        now_leveled = state.where(F.col("level").isNotNull()).count()
+        if now_leveled == leveled:
             break
-        levels = cut_lineage(levels.unionByName(ready))
-        pending = cut_lineage(pending.join(ready.select("link_id"), "link_id", "left_anti"))
+        leveled = now_leveled
     return (
-        base.join(levels, "link_id", "left").join(cyc, "link_id", "left")
+        nodes.join(state.select("link_id", "level"), "link_id", "left")
+        .join(base.select("link_id", "predecessors"), "link_id")
+        .join(cyc, "link_id", "left")
         .select(
             "id_dag", "link_id", F.col("level").cast("int"), "predecessors",
             F.coalesce("_cyc", F.lit(False)).alias("in_cycle"),
@@ -102,8 +120,8 @@ def connected_parts(links: DataFrame, edges: DataFrame, max_rounds: int = 100_00
     both = edges.select(F.col("parent").alias("a"), F.col("child").alias("b")).unionByName(
         edges.select(F.col("child").alias("a"), F.col("parent").alias("b"))
     ).distinct()
-    both = cut_lineage(both)
-    label = cut_lineage(nodes.select("link_id", F.col("link_id").alias("part_id")))
+    both = cut_plan(both)
+    label = cut_plan(nodes.select("link_id", F.col("link_id").alias("part_id")))
     rounds = 0
     while rounds < max_rounds:
         rounds += 1
@@ -114,7 +132,7 @@ def connected_parts(links: DataFrame, edges: DataFrame, max_rounds: int = 100_00
             "link_id", F.least("part_id", F.coalesce("_best", "part_id")).alias("part_id"),
             (F.coalesce(F.col("_best"), F.col("part_id")) < F.col("part_id")).alias("_moved"),
         )
-        nxt = cut_lineage(nxt)
+        nxt = cut_plan(nxt)
         if nxt.where("_moved").isEmpty():
             break
         label = nxt.select("link_id", "part_id")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stellate.operators import graph
 from stellate.operators import hierarchy as h
-from stellate.session import run_folder
+from stellate.session import cut_plan, run_folder
 from stellate.sources.feeds import read_catalog
 from stellate.sources.versions import TableStore
 
@@ -172,7 +172,7 @@ def step_reachability(spark: SparkSession, root: str) -> DataFrame:
 def step_run_levels(spark: SparkSession, root: str) -> DataFrame:
     """Run level of each link; links on or after a cycle have none."""
     t = _tables(spark, root)
-    edges = graph.cut_lineage(graph.direct_edges(t["step_edge"], t["flow_link"]))
+    edges = cut_plan(graph.direct_edges(t["step_edge"], t["flow_link"]))
     reach = graph.reachable_pairs(edges)
     return graph.run_levels(t["flow_link"], edges, reach)
 

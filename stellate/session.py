@@ -57,6 +57,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def cut_plan(df: DataFrame, name: str = "round") -> DataFrame:
+    """Write ``df`` as a parquet table below the checkpoint root and read it
+    back.
+
+    Like ``cut_lineage`` it survives lost executors, and in addition the
+    result is a plain scan: iterative jobs (one join round after another)
+    would otherwise carry the constraints of every earlier round along and
+    slow down each round.  Partition order is not kept, so ids are never
+    derived from positions in such a table.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Configured shuffle parallelism."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
