@@ -1,11 +1,12 @@
 """Graph computations over the step-order closure of jobs.
 
 Each runs for all jobs at once as an iterative DataFrame computation: one
-round is a join of the current frontier with the direct edges plus an
+round is a join of what the last round found with what is known plus an
 anti-join against what is already known, and every round is checkpointed to
 reliable storage (a written table, read back as a plain scan) so neither
-the lineage nor the plan grows however many rounds a long chain needs.  The loop ends when a round discovers nothing; the driver only
-sees one count per round.
+the lineage nor the plan grows however many rounds a long chain needs.  The
+loop ends when a round discovers nothing; the driver only sees one
+emptiness check per round.
 """
 
 from __future__ import annotations
@@ -34,30 +35,37 @@ def reachable_pairs(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     """All ``(id_dag, parent, child, depth)`` with a path of one or more
     direct edges from parent to child; ``depth`` is the fewest edges.
 
-    Pairs with ``parent == child`` mark links on a cycle.  Breadth-first and
-    semi-naive: round ``k`` only extends the pairs first found in round
-    ``k - 1``, so every pair is produced once at its shortest depth.
+    Pairs with ``parent == child`` mark links on a cycle.  Path doubling:
+    after round ``k`` the known pairs are exactly those at distance at most
+    ``2**k``, each at its exact distance.  A pair first found in round
+    ``k + 1`` (distance in ``(2**k, 2**(k+1)]``) splits on its shortest path
+    into a pair at distance exactly ``2**k``, found in round ``k``, and a
+    known pair, so each round joins only the last round's new pairs with all
+    known pairs, keeps the shortest candidate and drops what is known.  A
+    chain of ``n`` links needs about ``log2(n)`` rounds instead of ``n``.
     """
-    step = edges.select(F.col("parent").alias("_via"), F.col("child").alias("_to"))
-    frontier = cut_plan(edges.select("id_dag", "parent", "child", F.lit(1).cast("long").alias("depth")))
-    # Known pairs are the union of the checkpointed rounds: each round is
+    first = cut_plan(edges.select("id_dag", "parent", "child", F.lit(1).cast("long").alias("depth")))
+    # Known pairs are the union of the written rounds: each round is
     # written once and never recomputed.
-    rounds_found = [frontier]
+    rounds_found = [first]
+    newest = first
     rounds = 0
     while rounds < max_rounds:
         rounds += 1
         known = _union(rounds_found)
+        tail = known.select(F.col("parent").alias("_via"), F.col("child").alias("_to"), F.col("depth").alias("_d2"))
         grown = (
-            frontier.join(step, frontier["child"] == step["_via"])
-            .select("id_dag", "parent", F.col("_to").alias("child"), (F.col("depth") + 1).alias("depth"))
-            .join(known.select("parent", "child"), ["parent", "child"], "left_anti")
+            newest.join(tail, newest["child"] == tail["_via"])
+            .select("id_dag", "parent", F.col("_to").alias("child"), (F.col("depth") + F.col("_d2")).alias("depth"))
             .groupBy("id_dag", "parent", "child").agg(F.min("depth").alias("depth"))
+            .join(known.select("parent", "child"), ["parent", "child"], "left_anti")
+            .select("id_dag", "parent", "child", "depth")
         )
         grown = cut_plan(grown)
         if grown.isEmpty():
             break
         rounds_found.append(grown)
-        frontier = grown
+        newest = grown
     return _union(rounds_found)
 
 

@@ -29,12 +29,15 @@ def brute_edges():
     return {(p, c) for p, c, d in CLOSURE if d == 1 and job.get(p) is not None and job.get(p) == job.get(c)}
 
 
-def brute_reach():
+def brute_reach(link_ids=None, edge_set=None):
+    """Breadth-first shortest distances from every link, in plain Python."""
+    link_ids = dict(LINKS) if link_ids is None else link_ids
+    edge_set = brute_edges() if edge_set is None else edge_set
     succ = defaultdict(set)
-    for p, c in brute_edges():
+    for p, c in edge_set:
         succ[p].add(c)
     out = {}
-    for s in dict(LINKS):
+    for s in link_ids:
         dist, todo = {}, deque([(s, 0)])
         seen = {s}
         while todo:
@@ -57,6 +60,23 @@ def test_reachable_pairs(spark):
     assert got == brute_reach()
 
 
+def test_reachable_pairs_long_chain(spark):
+    # A made-up job whose longest shortest path (over 32 edges) takes several
+    # doubling rounds: a chain with a few shortcuts, a branch that rejoins,
+    # and a back edge closing a cycle over part of the chain.
+    n = 60
+    edge_set = {(i, i + 1) for i in range(1, n)}
+    edge_set |= {(3, 9), (12, 13), (20, 31), (35, 22)}
+    edge_set |= {(5, 101), (101, 102), (102, 103), (103, 17)}
+    edge_set |= {(n, 201), (201, 202), (202, 203), (203, 204), (204, 205)}
+    nodes = sorted({v for e in edge_set for v in e})
+    edges = spark.createDataFrame([(7, p, c) for p, c in sorted(edge_set)], "id_dag bigint, parent bigint, child bigint")
+    got = {(r.parent, r.child): r.depth for r in graph.reachable_pairs(edges).collect()}
+    want = brute_reach({v: 7 for v in nodes}, edge_set)
+    assert max(want.values()) > 32
+    assert got == want
+
+
 def test_run_levels(spark):
     links, closure = frames(spark)
     edges = graph.direct_edges(closure, links)
