@@ -122,8 +122,12 @@ def run_levels(links: DataFrame, edges: DataFrame, reach: DataFrame, max_rounds:
 
 def connected_parts(links: DataFrame, edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     """Undirected connected parts of each job's links: ``part_id`` is the
-    lowest link id of the part.  Minimum-label propagation; each round
-    moves every label one hop, and rounds stop when no label changes."""
+    lowest link id of the part.  Minimum-label propagation with pointer
+    jumping: each round moves every label one hop along the edges and then
+    replaces a link's label by its label's own label.  A label is always a
+    link of the same part and never grows, so the fixed point is the part's
+    lowest id; jumping shortens long chains to far fewer rounds than hops.
+    Rounds stop when no label changes."""
     nodes = links.where(F.col("id_dag").isNotNull()).select("id_dag", F.col("id").alias("link_id"))
     both = edges.select(F.col("parent").alias("a"), F.col("child").alias("b")).unionByName(
         edges.select(F.col("child").alias("a"), F.col("parent").alias("b"))
@@ -136,10 +140,14 @@ def connected_parts(links: DataFrame, edges: DataFrame, max_rounds: int = 100_00
         offered = both.join(label.select(F.col("link_id").alias("a"), F.col("part_id").alias("_l")), "a").groupBy(
             F.col("b").alias("link_id")
         ).agg(F.min("_l").alias("_best"))
-        nxt = label.join(offered, "link_id", "left").select(
-            "link_id", F.least("part_id", F.coalesce("_best", "part_id")).alias("part_id"),
-            (F.coalesce(F.col("_best"), F.col("part_id")) < F.col("part_id")).alias("_moved"),
-        )
+        hop = cut_plan(label.join(offered, "link_id", "left").select(
+            "link_id", F.col("part_id").alias("_was"),
+            F.least("part_id", F.coalesce("_best", "part_id")).alias("part_id"),
+        ))
+        jump = hop.select(F.col("link_id").alias("_to"), F.col("part_id").alias("_far"))
+        nxt = hop.join(jump, hop["part_id"] == jump["_to"], "left").select(
+            "link_id", F.least("part_id", F.coalesce("_far", "part_id")).alias("part_id"), "_was",
+        ).select("link_id", "part_id", (F.col("part_id") < F.col("_was")).alias("_moved"))
         nxt = cut_plan(nxt)
         if nxt.where("_moved").isEmpty():
             break

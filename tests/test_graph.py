@@ -97,3 +97,31 @@ def test_connected_parts(spark):
     assert {k: out[k] for k in (1, 2, 3, 4, 5)} == {k: (1, 5) for k in (1, 2, 3, 4, 5)}
     assert {k: out[k] for k in (6, 7, 8, 9)} == {k: (6, 4) for k in (6, 7, 8, 9)}
     assert out[10] == (10, 1)
+
+
+def test_connected_parts_long_chains(spark):
+    # Made-up jobs: a 50-link path whose ids are shuffled along the path (so
+    # the lowest id sits in the middle), a second path sharing no link, and a
+    # link with no edges.
+    order = [(i * 37) % 50 + 1 for i in range(50)]
+    edge_set = {(order[i], order[i + 1]) for i in range(49)}
+    edge_set |= {(100 + i, 101 + i) for i in range(20)}
+    link_rows = [(v, 1) for v in range(1, 51)] + [(v, 2) for v in range(100, 121)] + [(300, 3)]
+    links = spark.createDataFrame(link_rows, "id bigint, id_dag bigint")
+    edges = spark.createDataFrame([(1, p, c) for p, c in sorted(edge_set)], "id_dag bigint, parent bigint, child bigint")
+    got = {r.link_id: (r.part_id, r.part_size) for r in graph.connected_parts(links, edges).collect()}
+    # Plain-Python union-find as the brute-force answer.
+    up = {v: v for v, _ in link_rows}
+
+    def root(v):
+        while up[v] != v:
+            v = up[v]
+        return v
+
+    for p, c in edge_set:
+        a, b = root(p), root(c)
+        up[max(a, b)] = min(a, b)
+    size = defaultdict(int)
+    for v in up:
+        size[root(v)] += 1
+    assert got == {v: (root(v), size[root(v)]) for v in up}
