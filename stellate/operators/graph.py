@@ -78,43 +78,61 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def run_levels(links: DataFrame, edges: DataFrame, reach: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     """Run level of every link of a job: 0 without direct predecessors, else
-    one more than the highest level among them.  Links on or after a cycle
-    get no level; ``in_cycle`` marks the links on one."""
+    one more than the highest level among them, i.e. the edge count of the
+    longest path ending at the link.  Links on or after a cycle get no
+    level; ``in_cycle`` marks the links on one.
+
+    Links on or after a cycle are found from the closure ``reach``; on the
+    remaining acyclic edges the longest path between every connected pair is
+    found by doubling, so a chain of ``n`` links needs about ``log2(n)``
+    rounds.  A pair's longest path only grows when one of its two halves
+    grew in the previous round, so each round joins only the pairs that
+    changed with all pairs.
+    """
     nodes = links.where(F.col("id_dag").isNotNull()).select("id_dag", F.col("id").alias("link_id"))
     preds = edges.groupBy(F.col("child").alias("link_id")).agg(F.count(F.lit(1)).alias("predecessors"))
     cyc = reach.where(F.col("parent") == F.col("child")).select(F.col("parent").alias("link_id"), F.lit(True).alias("_cyc")).distinct()
     base = nodes.join(preds, "link_id", "left").withColumn("predecessors", F.coalesce("predecessors", F.lit(0)).cast("long"))
-    # One state row per link; a round levels every link whose predecessors
-    # all have a level, with one checkpoint and one count per round.
-    state = cut_plan(base.select(
-        "link_id", "predecessors", F.when(F.col("predecessors") == 0, F.lit(0)).alias("level")
-    ))
-    leveled = state.where(F.col("level").isNotNull()).count()
-    e = edges.select(F.col("parent").alias("_p"), F.col("child").alias("link_id"))
+    after_cycle = cut_plan(
+        reach.join(cyc.select(F.col("link_id").alias("parent")), "parent")
+        .select(F.col("child").alias("link_id")).unionByName(cyc.select("link_id")).distinct()
+    )
+    acyclic = (
+        edges.select("parent", "child")
+        .join(after_cycle.select(F.col("link_id").alias("parent")), "parent", "left_anti")
+        .join(after_cycle.select(F.col("link_id").alias("child")), "child", "left_anti")
+    )
+    longest = cut_plan(acyclic.select("parent", "child", F.lit(1).cast("long").alias("length")))
+    changed = longest
     rounds = 0
     while rounds < max_rounds:
         rounds += 1
-        ready = (
-            e.join(state.where(F.col("level").isNull()).select("link_id", "predecessors"), "link_id")
-            .join(state.where(F.col("level").isNotNull()).select(F.col("link_id").alias("_p"), F.col("level").alias("_pl")), "_p", "left")
-            .groupBy("link_id", "predecessors")
-            .agg(F.count("_pl").alias("_done"), F.max("_pl").alias("_top"))
-            .where(F.col("_done") == F.col("predecessors"))
-            .select("link_id", (F.col("_top") + 1).alias("_new"))
+        head = longest.select(F.col("parent"), F.col("child").alias("_via"), F.col("length").alias("_l1"))
+        tail = longest.select(F.col("parent").alias("_via"), F.col("child"), F.col("length").alias("_l2"))
+        d_head = changed.select(F.col("parent"), F.col("child").alias("_via"), F.col("length").alias("_l1"))
+        d_tail = changed.select(F.col("parent").alias("_via"), F.col("child"), F.col("length").alias("_l2"))
+        longer = (
+            d_head.join(tail, "_via").unionByName(head.join(d_tail, "_via"))
+            .groupBy("parent", "child").agg(F.max(F.col("_l1") + F.col("_l2")).alias("_new"))
         )
-        state = cut_plan(
-            state.join(ready, "link_id", "left").select("link_id", "predecessors", F.coalesce("level", "_new").alias("level"))
+        nxt = cut_plan(
+            longest.join(longer, ["parent", "child"], "full")
+            .select("parent", "child", F.greatest("length", "_new").alias("length"),
+                    (F.col("length").isNull() | (F.col("_new") > F.col("length"))).alias("_grew"))
         )
-        now_leveled = state.where(F.col("level").isNotNull()).count()
-        if now_leveled == leveled:
+        changed = cut_plan(nxt.where("_grew").select("parent", "child", "length"))
+        longest = nxt.select("parent", "child", "length")
+        if changed.isEmpty():
             break
-        leveled = now_leveled
+    deepest = longest.groupBy(F.col("child").alias("link_id")).agg(F.max("length").alias("_deepest"))
     return (
-        nodes.join(state.select("link_id", "level"), "link_id", "left")
-        .join(base.select("link_id", "predecessors"), "link_id")
+        base.join(deepest, "link_id", "left")
+        .join(after_cycle.select("link_id", F.lit(True).alias("_after")), "link_id", "left")
         .join(cyc, "link_id", "left")
         .select(
-            "id_dag", "link_id", F.col("level").cast("int"), "predecessors",
+            "id_dag", "link_id",
+            F.when(F.col("_after").isNull(), F.coalesce("_deepest", F.lit(0))).cast("int").alias("level"),
+            "predecessors",
             F.coalesce("_cyc", F.lit(False)).alias("in_cycle"),
         )
     )

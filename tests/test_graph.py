@@ -125,3 +125,31 @@ def test_connected_parts_long_chains(spark):
     for v in up:
         size[root(v)] += 1
     assert got == {v: (root(v), size[root(v)]) for v in up}
+
+
+def test_run_levels_long_chain(spark):
+    # Made-up job: a 45-link chain with shortcuts and a side branch (so the
+    # longest path, not the shortest, sets a level), plus a cycle hanging off
+    # link 30 whose links and followers get no level.
+    edge_set = {(i, i + 1) for i in range(1, 45)}
+    edge_set |= {(2, 20), (5, 60), (60, 61), (61, 62), (62, 8)}
+    edge_set |= {(30, 70), (70, 71), (71, 70), (71, 72)}
+    link_ids = sorted({v for e in edge_set for v in e} | {99})
+    links = spark.createDataFrame([(v, 4) for v in link_ids], "id bigint, id_dag bigint")
+    edges = spark.createDataFrame([(4, p, c) for p, c in sorted(edge_set)], "id_dag bigint, parent bigint, child bigint")
+    out = {r.link_id: (r.level, r.predecessors, r.in_cycle) for r in graph.run_levels(links, edges, graph.reachable_pairs(edges)).collect()}
+    # Plain-Python levels: repeat relaxing until nothing changes.
+    preds = defaultdict(set)
+    for p, c in edge_set:
+        preds[c].add(p)
+    after_cycle = {70, 71, 72}
+    level = {v: 0 for v in link_ids if not preds[v]}
+    while True:
+        ready = {v: 1 + max(level[p] for p in preds[v]) for v in link_ids
+                 if v not in level and v not in after_cycle and preds[v] and all(p in level for p in preds[v])}
+        if not ready:
+            break
+        level.update(ready)
+    want = {v: (level.get(v), len(preds[v]), v in (70, 71)) for v in link_ids}
+    assert want[45] == (45, 1, False)
+    assert out == want
