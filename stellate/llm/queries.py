@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stellate.llm import language_id, toxicity
+from stellate.llm.decontamination import find_items
+from stellate.llm.exact_copies import CopyIndex
 from stellate.llm.packing import pack_documents
+from stellate.llm.personal_data import KINDS
+from stellate.llm.personal_data import find_personal_data as personal_data_spans
+from stellate.llm.sampling import held_out
 from stellate.llm.token_files import read_token_files, write_token_files
 from stellate.session import run_folder
 
@@ -35,3 +42,56 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     path = run_folder(spark, "token-files")
     write_token_files(_documents(spark, folder), path, tokenizer_file(), END_ID)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of exact copies of every document, and which one stays."""
+    index = CopyIndex(spark, run_folder(spark, "copies"))
+    index.add(_documents(spark, folder).select("doc_id", "text"))
+    return index.marked().select(
+        "document.doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words that lie in passages of benchmark items."""
+    found = find_items(_documents(spark, folder).select("doc_id", "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select(
+        "document.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = _documents(spark, folder).select("doc_id", "text", "lang")
+    model = language_id.train(docs.where(~held_out(F.col("doc_id"))), "lang")
+    return language_id.identify(docs.select("doc_id", "text"), model).select(
+        "document.doc_id", held_out(F.col("document.doc_id")).alias("held_out"),
+        F.col("language").alias("lang_pred"), "score")
+
+
+def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from three quarters of the labelled ones."""
+    docs = _documents(spark, folder).select("doc_id", "text", "lang")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    labelled = docs.where(~held_out(F.col("doc_id"))).join(labels, "doc_id")
+    network = toxicity.train(labelled, "toxic", lang_col="lang")
+    scored = toxicity.score_texts(docs, network, lang_col="lang")
+    return scored.select(
+        "document.doc_id", held_out(F.col("document.doc_id")).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"), "toxic")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document; counts and checksum are of what is written openly."""
+    found = personal_data_spans(_documents(spark, folder).select("doc_id", "text"))
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def is_kind(kind: str) -> Callable[[Column], Column]:
+        return lambda k: k == kind
+
+    return found.select(
+        "document.doc_id",
+        *[F.size(F.filter("plain.kind", is_kind(kind))).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(joined("plain"), 256).alias("base_sha256"), joined("spans").alias("spans"))
