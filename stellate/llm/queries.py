@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stellate.llm import language_id, toxicity
 from stellate.llm.decontamination import find_items
 from stellate.llm.exact_copies import CopyIndex
+from stellate.llm.near_copies import near_copies
 from stellate.llm.packing import pack_documents
 from stellate.llm.personal_data import KINDS
 from stellate.llm.personal_data import find_personal_data as personal_data_spans
@@ -95,3 +96,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         "document.doc_id",
         *[F.size(F.filter("plain.kind", is_kind(kind))).cast("long").alias(f"n_{kind}") for kind in KINDS],
         F.sha2(joined("plain"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies of every document, and the number of its links."""
+    return near_copies(_documents(spark, folder))
