@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stellate.llm.cells import whole_cells
 from stellate.llm.texts import blocks, mix, ranges, word_hashes, words
 from stellate.session import cut_plan
 
@@ -108,25 +109,6 @@ def candidate_pairs(
             yield a, b
 
 
-def whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Batches ordered by their first column as tables that hold all rows of each of its values."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        key = batch.column(0).to_numpy(zero_copy_only=False)
-        if held and held[0].column(0)[0].as_py() != key[0]:
-            yield pa.Table.from_batches(held)
-            held = []
-        cut = int(np.searchsorted(key, key[-1], "left"))
-        if cut:
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-            held = []
-        held.append(batch.slice(cut))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def similar(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
     """Whether the sets of each pair reach the threshold, exactly."""
     sizes = np.array([len(s) for s in sets])

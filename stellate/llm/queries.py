@@ -15,6 +15,7 @@ from stellate.llm.near_copies import near_copies
 from stellate.llm.packing import pack_documents
 from stellate.llm.personal_data import KINDS
 from stellate.llm.personal_data import find_personal_data as personal_data_spans
+from stellate.llm.repeated_passages import remove_repeats
 from stellate.llm.sampling import held_out
 from stellate.llm.token_files import read_token_files, write_token_files
 from stellate.session import run_folder
@@ -101,3 +102,12 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies of every document, and the number of its links."""
     return near_copies(_documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document once repeated strings of 100 bytes are gone."""
+    result = remove_repeats(_documents(spark, folder))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return result.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
