@@ -10,14 +10,19 @@ with the retained text, so that a digest shared by different texts joins nothing
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stellate.session import cut_plan
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Each partition would reserve several megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -33,21 +38,25 @@ def sha256(text: Column) -> Column:
 class CopyIndex:
     """The index below ``path``, a folder that all executors share."""
 
-    def __init__(self, spark: SparkSession, path: str, digest=sha256) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, id_col: str = "doc_id", text_col: str = "text",
+        digest: Callable[[Column], Column] = sha256,
+    ) -> None:
         self.spark, self.path, self.digest = spark, path, digest
+        self.id_col, self.text_col = id_col, text_col
 
-    def add(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> None:
+    def add(self, docs: DataFrame) -> None:
         """Take in a load of documents with all their columns.
 
         A repeated row is a document of its own.  A NULL id counts as larger than
         any other.  Loads of one index have the same columns.
         """
-        text = normalised(F.col(text_col))
+        text = normalised(F.col(self.text_col))
         docs.select(
             F.struct(*[docs[c] for c in docs.columns]).alias("document"),
-            text.alias("text"), self.digest(text).alias("digest"),
+            self.digest(text).alias("digest"),
             F.struct(
-                F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"),
+                F.col(self.id_col).isNull().alias("no_id"), F.col(self.id_col).alias("id"),
                 F.lit(uuid.uuid4().hex).alias("load"), F.monotonically_increasing_id().alias("row"),
             ).alias("place"),
         ).write.mode("append").option("compression", "zstd").parquet(f"{self.path}/documents")
@@ -63,8 +72,9 @@ class CopyIndex:
         a failure changes nothing.
         """
         schema = self._documents().schema
-        before = self.spark.conf.get(_PROVIDER)
-        self.spark.conf.set(_PROVIDER, _ROCKSDB)
+        before = {key: self.spark.conf.get(key, None) for key in _STATE}
+        for key, value in _STATE.items():
+            self.spark.conf.set(key, value)
         try:
             (
                 self.spark.readStream.schema(schema).parquet(f"{self.path}/documents")
@@ -75,7 +85,11 @@ class CopyIndex:
                 .start().awaitTermination()
             )
         finally:
-            self.spark.conf.set(_PROVIDER, before)
+            for key, value in before.items():
+                if value is None:
+                    self.spark.conf.unset(key)
+                else:
+                    self.spark.conf.set(key, value)
 
     def marked(self) -> DataFrame:
         """All documents so far: ``document`` (all its columns), ``keep_id``,
@@ -88,7 +102,9 @@ class CopyIndex:
         groups = self.spark.read.parquet(f"{self.path}/groups").groupBy("digest").agg(
             F.min("keep").alias("keep"), F.max("n").alias("n"))
         # Plain joins on the digest: Spark splits the partition of a digest that very many documents share.
-        hits = cut_plan(docs.select("digest", "place", "text").join(groups.where("n > 1"), "digest"), "hits")
+        hits = cut_plan(docs.select(
+            "digest", "place", normalised(F.col(f"document.`{self.text_col}`")).alias("text"),
+        ).join(groups.where("n > 1"), "digest"), "hits")
         retained = hits.where("place = keep").select("digest", F.col("text").alias("_text"))
         other = cut_plan(hits.join(retained, "digest").where("text != _text").select("digest", "place", "text"), "other")
         if other.isEmpty():
