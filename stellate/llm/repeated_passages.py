@@ -100,13 +100,13 @@ def remove_repeats(
         F.when(groups == 1, F.col("fingerprint")).otherwise(
             F.xxhash64("fingerprint", F.pmod(F.hash("id", "first"), groups))).alias("bucket"),
         "first", "starts", (groups > 1).alias("dealt")).alias("segment"))
-    listed = shared.groupBy("id", "version").agg(F.collect_list("segment").alias("segments"))
+    listed = cut_plan(shared.groupBy("id", "version").agg(F.collect_list("segment").alias("segments")), "segments")
 
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                own = batch.column(3)[i].values
-                text = batch.column(2)[i].as_buffer()
+                own = batch.column(4)[i].values
+                text = batch.column(3)[i].as_buffer()
                 first, starts = own.field("first"), own.field("starts")
                 parts = [
                     text[a:a + n + length - 1].to_pybytes() for a, n in zip(first.to_pylist(), starts.to_pylist())]
@@ -120,13 +120,15 @@ def remove_repeats(
     def searched(rows: DataFrame) -> DataFrame:
         return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_search(length), _FOUND)
 
-    removed = cut_plan(searched(
-        docs.select("id", "version", "text").join(listed, ["id", "version"]).mapInArrow(fetch, _SEGMENT)), "repeats")
-    again = removed.where("again is not null").select(
-        F.xxhash64("again").alias("bucket"), "id", "version", F.col("begin").alias("first"), F.lit(1).alias("starts"),
-        F.lit(False).alias("dealt"), F.col("again").alias("bytes"))
-    runs = removed.where("again is null").union(searched(again)).groupBy("id", "version").agg(
-        F.collect_list(F.struct("begin", "end")).alias("runs"))
+    # Both joins with the texts take the same columns, so that Spark shuffles these only once.
+    removed = searched(docs.join(listed, ["id", "version"]).mapInArrow(fetch, _SEGMENT))
+    if not listed.where(F.exists("segments.dealt", lambda dealt: dealt)).isEmpty():
+        removed = cut_plan(removed, "repeats")
+        again = removed.where("again is not null").select(
+            F.xxhash64("again").alias("bucket"), "id", "version", F.col("begin").alias("first"),
+            F.lit(1).alias("starts"), F.lit(False).alias("dealt"), F.col("again").alias("bytes"))
+        removed = removed.where("again is null").union(searched(again))
+    runs = removed.groupBy("id", "version").agg(F.collect_list(F.struct("begin", "end")).alias("runs"))
 
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
     schema = T.StructType([
