@@ -20,9 +20,9 @@ from stellate.session import cut_plan, run_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Reject texts without a letter, and those for which no language is likelier than all others together."""
+    """Reject texts without a letter, and those for which no language reaches a probability of 0.4."""
     found = language_id.identify(docs, language_id.train(docs, "lang"))
-    return found.where((F.col("language") != language_id.UNKNOWN) & (F.col("score") >= 0.5)).select("document.*")
+    return found.where((F.col("language") != language_id.UNKNOWN) & (F.col("score") >= 0.4)).select("document.*")
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
