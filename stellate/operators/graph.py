@@ -31,7 +31,7 @@ def direct_edges(closure: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def reachable_pairs(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def reachable_pairs(edges: DataFrame) -> DataFrame:
     """All ``(id_dag, parent, child, depth)`` with a path of one or more
     direct edges from parent to child; ``depth`` is the fewest edges.
 
@@ -49,9 +49,7 @@ def reachable_pairs(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     # written once and never recomputed.
     rounds_found = [first]
     newest = first
-    rounds = 0
-    while rounds < max_rounds:
-        rounds += 1
+    while True:
         known = _union(rounds_found)
         tail = known.select(F.col("parent").alias("_via"), F.col("child").alias("_to"), F.col("depth").alias("_d2"))
         grown = (
@@ -76,7 +74,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def run_levels(links: DataFrame, edges: DataFrame, reach: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def run_levels(links: DataFrame, edges: DataFrame, reach: DataFrame) -> DataFrame:
     """Run level of every link of a job: 0 without direct predecessors, else
     one more than the highest level among them, i.e. the edge count of the
     longest path ending at the link.  Links on or after a cycle get no
@@ -104,9 +102,7 @@ def run_levels(links: DataFrame, edges: DataFrame, reach: DataFrame, max_rounds:
     )
     longest = cut_plan(acyclic.select("parent", "child", F.lit(1).cast("long").alias("length")))
     changed = longest
-    rounds = 0
-    while rounds < max_rounds:
-        rounds += 1
+    while True:
         head = longest.select(F.col("parent"), F.col("child").alias("_via"), F.col("length").alias("_l1"))
         tail = longest.select(F.col("parent").alias("_via"), F.col("child"), F.col("length").alias("_l2"))
         d_head = changed.select(F.col("parent"), F.col("child").alias("_via"), F.col("length").alias("_l1"))
@@ -138,7 +134,7 @@ def run_levels(links: DataFrame, edges: DataFrame, reach: DataFrame, max_rounds:
     )
 
 
-def connected_parts(links: DataFrame, edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def connected_parts(links: DataFrame, edges: DataFrame) -> DataFrame:
     """Undirected connected parts of each job's links: ``part_id`` is the
     lowest link id of the part.  Minimum-label propagation with pointer
     jumping: each round moves every label one hop along the edges and then
@@ -152,9 +148,7 @@ def connected_parts(links: DataFrame, edges: DataFrame, max_rounds: int = 100_00
     ).distinct()
     both = cut_plan(both)
     label = cut_plan(nodes.select("link_id", F.col("link_id").alias("part_id")))
-    rounds = 0
-    while rounds < max_rounds:
-        rounds += 1
+    while True:
         offered = both.join(label.select(F.col("link_id").alias("a"), F.col("part_id").alias("_l")), "a").groupBy(
             F.col("b").alias("link_id")
         ).agg(F.min("_l").alias("_best"))

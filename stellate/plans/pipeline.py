@@ -9,6 +9,7 @@ tables an earlier attempt completed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -51,9 +52,10 @@ class Pipeline:
     """One warehouse, its feeds and its table store.
 
     ``max_batch`` restricts every feed to ``batch_no <= max_batch`` (the
-    filter reaches the parquet scan).  ``reuse`` makes ``materialise`` take
-    an already complete version instead of writing again, which is how an
-    interrupted run resumes.
+    filter reaches the parquet scan).  ``run`` holds the table
+    versions that an unfinished run has written: ``materialise`` takes these
+    instead of writing again, which is how an interrupted run resumes, and
+    reports new ones to ``record``.
     """
 
     def __init__(
@@ -62,13 +64,14 @@ class Pipeline:
         feeds_root: str,
         store: TableStore | None = None,
         max_batch: int | None = None,
-        reuse: bool = False,
+        run: dict[str, int] | None = None,
+        record: Callable[[dict[str, int]], None] | None = None,
     ):
         self.spark = spark
         self.feeds_root = feeds_root
         self.store = store or TableStore(spark, run_folder(spark, "warehouse"))
         self.max_batch = max_batch
-        self.reuse = reuse
+        self.run, self.record = run, record
         self.written: dict[str, int] = {}
 
     # -- inputs ----------------------------------------------------------
@@ -80,11 +83,13 @@ class Pipeline:
 
     def materialise(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and read it back."""
-        done = self.store.complete_versions(name)
-        if self.reuse and done:
-            version = done[-1]
+        if self.run is not None and name in self.run:
+            version = self.run[name]
         else:
             version = self.store.write(df, name)
+            if self.run is not None:
+                self.run[name] = version
+                self.record(self.run)
         self.written[name] = version
         return self.store.read(name, version)
 
@@ -145,11 +150,8 @@ class Pipeline:
         return dims[0], dims[1], dims[2]
 
     def grain(self, staging: Staging, dims: tuple[DataFrame, DataFrame, DataFrame], key_mode: str = "natural") -> DataFrame:
-        """Staged sales joined to the dimensions with their grain keys,
-        written once: the fact load and the key-collision report share it."""
+        """Staged sales joined to the dimensions with their grain keys, as a written table."""
         name = "sale_grain" if key_mode == "natural" else f"sale_grain_{key_mode}"
-        if name in self.written:
-            return self.store.read(name, self.written[name])
         return self.materialise(name, wh.sale_grain(staging.sales, *dims, key_mode=key_mode))
 
     def load_fact(

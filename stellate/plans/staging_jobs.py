@@ -21,21 +21,27 @@ STAGE_SALE_COLUMNS = [
 
 
 def middle_batch(df: DataFrame) -> int:
-    """The batch in the middle of a feed's delivery span (data-derived
-    default for batch-parametrised jobs)."""
+    """The first delivered batch from the middle of a feed's delivery span on
+    (data-derived default for batch-parametrised jobs)."""
     lo, hi = df.agg(F.min("batch_no"), F.max("batch_no")).first()
-    return 0 if lo is None else (int(lo) + int(hi)) // 2
+    if lo is None:
+        return 0
+    return int(df.where(F.col("batch_no") >= (int(lo) + int(hi)) // 2).agg(F.min("batch_no")).first()[0])
 
 
 def stage_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Staging customer table from every customer master write."""
-    staged = Pipeline(spark, root).stage_customers()
+    """Staging customer table from every customer master write; rejected writes go to ``quarantine``."""
+    pipe = Pipeline(spark, root)
+    staged = pipe.stage_customers()
+    pipe.materialise("quarantine", stg.quarantine_master(pipe.feed("shopper_feed"), stg.CUSTOMER_RULES))
     return staged.select("id", "nk_number", "first_name", "last_name", "created_by")
 
 
 def stage_articles(spark: SparkSession, root: str) -> DataFrame:
-    """Staging article table; a later NULL description overwrites text."""
-    staged = Pipeline(spark, root).stage_articles()
+    """Staging article table; a later NULL description overwrites text.  Rejected writes go to ``quarantine``."""
+    pipe = Pipeline(spark, root)
+    staged = pipe.stage_articles()
+    pipe.materialise("quarantine", stg.quarantine_master(pipe.feed("product_feed"), stg.ARTICLE_RULES))
     return staged.select("id", "nk_number", "name", "description", "created_by")
 
 

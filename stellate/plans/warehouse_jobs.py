@@ -119,12 +119,14 @@ def star_counts(spark: SparkSession, store: TableStore, manifest: str) -> DataFr
 class NightlyJob:
     """The nightly job as a list of restartable steps.
 
-    Each step writes complete table versions; a restarted job (``resume``)
-    finds the versions earlier attempts completed and continues from there.
-    Incomplete versions (cut-off writes) are never read.  Tables are
-    published together at the end, after every check passed.
+    A night upserts onto the star that the last one published.  Each step
+    writes a complete table version and records it for its run, which is named
+    by its clock and feeds; the same run started again continues after the last
+    recorded version, any other run begins anew.  Tables are published together
+    at the end, after every check passed.
     """
 
+    RUN = "nightly_run"
     STEPS = ("stage_customer", "stage_article", "stage_store", "stage_sale", "quarantine",
              "dim_customer", "dim_article", "dim_store", "fact_sale", "publish")
 
@@ -132,7 +134,16 @@ class NightlyJob:
         self.spark, self.feeds_root, self.store, self.now = spark, feeds_root, store, now
 
     def run(self, stop_after: str | None = None) -> DataFrame | None:
-        pipe = Pipeline(self.spark, self.feeds_root, store=self.store, reuse=True)
+        name = {"_clock": self.now.isoformat(), "_feeds": self.feeds_root}
+        last = self.store.published(self.RUN) or {}
+        unfinished = not last.get("_finished") and all(last.get(k) == v for k, v in name.items())
+
+        def record(versions: dict[str, int], finished: bool = False) -> None:
+            self.store.publish(self.RUN, {**name, "_versions": versions, "_finished": finished})
+
+        pipe = Pipeline(
+            self.spark, self.feeds_root, store=self.store, run=last["_versions"] if unfinished and last else {}, record=record)
+        current = pipe.published_star()
         steps = iter(self.STEPS)
 
         def done(step: str) -> bool:
@@ -151,24 +162,25 @@ class NightlyJob:
         staging, _ = pipe.stage_with_quarantine()
         if done("stage_sale") or done("quarantine"):
             return None
-        current = None
         dims = []
         for spec, loader, staged in (
             (DIM_CUSTOMER, wh.load_dim_customer, customers),
             (DIM_ARTICLE, wh.load_dim_article, articles),
             (DIM_STORE, wh.load_dim_store, stores),
         ):
-            dim = pipe.materialise(spec.name, loader(current, staged, self.now))
+            before = getattr(current, spec.name) if current else None
+            dim = pipe.materialise(spec.name, loader(before, staged, self.now))
             checks = wh.dimension_checks(spec, dim)
             raise_if_any(checks["nk_unique"], f"{spec.name} nk unique")
             raise_if_any(checks["not_null"], f"{spec.name} not null")
             dims.append(dim)
             if done(spec.name):
                 return None
-        fact = pipe.load_fact(staging, tuple(dims), self.now)
+        fact = pipe.load_fact(staging, tuple(dims), self.now, current.fact_sale if current else None)
         if done("fact_sale"):
             return None
-        self.store.publish("star", {name: pipe.written[name] for name in STAR})
+        self.store.publish("star", {table: pipe.written[table] for table in STAR})
+        record(pipe.run, finished=True)
         done("publish")
         return fact
 
