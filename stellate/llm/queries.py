@@ -16,11 +16,12 @@ from stellate.llm.packing import pack_documents
 from stellate.llm.personal_data import KINDS
 from stellate.llm.personal_data import find_personal_data as personal_data_spans
 from stellate.llm.repeated_passages import remove_repeats
-from stellate.llm.sampling import held_out
+from stellate.llm.sampling import held_out, sample_labelled
 from stellate.llm.token_files import read_token_files, write_token_files
 from stellate.session import run_folder
 
 END_ID = 2
+SAMPLE = 3000
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,8 +76,9 @@ def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is toxic, learned from three quarters of the labelled ones."""
     docs = _documents(spark, folder).select("doc_id", "text", "lang")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    labelled = docs.where(~held_out(F.col("doc_id"))).join(labels, "doc_id")
-    network = toxicity.train(labelled, "toxic", lang_col="lang")
+    labels = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
+    chosen = sample_labelled(labels, "toxic", SAMPLE, "doc_id")  # about SAMPLE rows of each label
+    network = toxicity.train(docs.join(F.broadcast(chosen), "doc_id"), "toxic", lang_col="lang", weight_col="weight")
     scored = toxicity.score_texts(docs, network, lang_col="lang")
     return scored.select(
         "document.doc_id", held_out(F.col("document.doc_id")).alias("held_out"), "score",
