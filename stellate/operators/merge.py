@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stellate.operators.constraints import any_null
-from stellate.session import cut_lineage, shuffle_partitions
+from stellate.session import cut_plan, shuffle_partitions
 
 
 def _cols(names: Sequence[str] | str) -> list[str]:
@@ -39,32 +39,32 @@ def assign_ids(
 
     ``order_by`` must be unique per row.  A global ``row_number`` would move
     every row into one task; instead the rows are range-partitioned on the
-    order, sorted within each partition and written to reliable checkpoint
-    storage (range bounds are sampled, so a recomputation must never see
-    different bounds).  Each row's id is then its position in its partition
-    plus the number of rows in all earlier partitions; those per-partition
-    counts are one row per partition and are broadcast.  The ids do not
-    depend on how the input was partitioned or ordered.
+    order, sorted within each partition and written as a table together with
+    their partition and their position in it (range bounds are sampled, so a
+    recomputation must never see different bounds).  Each row's id is then its
+    position plus the number of rows in all earlier partitions; those counts
+    read one column of the table, are one row per partition and are broadcast.
+    The ids do not depend on how the input was partitioned or ordered.
     """
     order_by = _cols(order_by)
-    spark = rows.sparkSession
-    n = partitions or shuffle_partitions(spark)
-    ranged = rows.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-    ranged = cut_lineage(ranged)
+    n = partitions or shuffle_partitions(rows.sparkSession)
+    others = [c for c in rows.columns if c != id_col]
     pid = F.spark_partition_id()
-    local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    numbered = ranged.withColumn("_pid", pid).withColumn("_pos", local)
-    counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    placed = cut_plan(
+        rows.select(*others).repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+        .withColumn("_pid", pid)
+        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)),
+        "ids",
+    )
+    counts = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a bounded table, so a single-partition window and
     # a broadcast are safe whatever the data size.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    others = [c for c in rows.columns if c != id_col]
-    out = numbered.join(F.broadcast(offsets), "_pid").select(
+    return placed.join(F.broadcast(offsets), "_pid").select(
         (F.lit(int(start)) + F.col("_off") + F.col("_pos") + 1).cast("long").alias(id_col),
         *others,
     )
-    return out
 
 
 def check_key_unique(df: DataFrame, key: Sequence[str], what: str = "source") -> None:
@@ -99,63 +99,35 @@ def upsert(
     * A key repeated in the source is an error (checked unless the caller
       guarantees uniqueness with ``source_unique``).
 
-    A source of at most ``BROADCAST_ROWS`` rows (a daily batch) is broadcast
-    and the target is only scanned; a larger one takes one full outer join
-    on the key.  New rows alone are numbered.
+    New keys are found with key columns only, and they alone are numbered; the
+    target's full rows are joined once.  The source is written as a table first,
+    so Spark knows its size: it broadcasts a daily batch and only scans the
+    target, and shuffles both sides for a large source.
     """
     key = _cols(key)
     insert_defaults = insert_defaults or {}
     if not source_unique:
         check_key_unique(source, key)
-    from stellate.operators.skew import BROADCAST_ROWS
-
-    source = cut_lineage(source)
-    small_source = source.count() <= BROADCAST_ROWS
-    t_cols = [c for c in target.columns if c not in key]
-    t = target.select(*key, *[F.col(c).alias(f"_t_{c}") for c in t_cols], F.lit(True).alias("_in_t"))
-    s_cols = [c for c in source.columns if c not in key]
-    s = source.select(*key, *[F.col(c).alias(f"_s_{c}") for c in s_cols], F.lit(True).alias("_in_s"))
-    if small_source:
-        # A small batch: the target is only scanned, never shuffled.  Its rows
-        # take their updates from the broadcast source; the source keys found
-        # in the target (at most the source's size) tell which rows are new.
-        kept_side = t.join(F.broadcast(s), key, "left")
-        matched = target.select(*key).join(F.broadcast(source.select(*key)), key, "left_semi")
-        new_side = (
-            s.join(F.broadcast(matched), key, "left_anti")
-            .select(*key, *[F.lit(None).alias(f"_t_{c}") for c in t_cols], F.lit(None).cast("boolean").alias("_in_t"),
-                    *[F.col(f"_s_{c}") for c in s_cols], "_in_s")
-        )
-        joined = kept_side.unionByName(new_side, allowMissingColumns=True)
-    else:
-        joined = t.join(s, key, "full_outer")
-    in_t = F.coalesce(F.col("_in_t"), F.lit(False))
-    in_s = F.coalesce(F.col("_in_s"), F.lit(False))
-    out = []
-    for c in target.columns:
-        if c in key:
-            out.append(F.col(c))
-            continue
-        tc = F.col(f"_t_{c}")
-        if c in s_cols:
-            sc = F.col(f"_s_{c}")
-        elif c in insert_defaults:
-            sc = insert_defaults[c]
-        else:
-            sc = F.lit(None)
-        dtype = target.schema[c].dataType
-        if c in update_cols:
-            expr = F.when(in_s, sc.cast(dtype)).otherwise(tc)
-        else:
-            expr = F.when(in_t, tc).otherwise(sc.cast(dtype))
-        out.append(expr.alias(c))
-    extra = [F.col(f"_s_{c}").alias(f"_order_{c}") for c in (order_by or []) if c in s_cols]
-    merged = joined.select(*out, in_t.alias("_in_t"), *extra)
-    kept = merged.where(F.col("_in_t")).select(*target.columns)
-    new = merged.where(~F.col("_in_t"))
-    order = [f"_order_{c}" if c in s_cols else c for c in (order_by or key)]
-    start = max_id(target, id_col)
-    numbered = assign_ids(new, order + [k for k in key if k not in order], start=start, id_col=id_col)
+    source = cut_plan(source, "upsert")
+
+    def incoming(c: str, prefix: str = "") -> Column:
+        """The value that the source has for a column of the target."""
+        value = F.col(prefix + c) if c in source.columns else insert_defaults.get(c, F.lit(None))
+        return value.cast(target.schema[c].dataType)
+
+    updated = [c for c in update_cols if c in source.columns]
+    updates = source.select(*key, F.lit(True).alias("_in_s"), *[F.col(c).alias(f"_s_{c}") for c in updated])
+    kept = target.join(updates, key, "left").select(*[
+        F.when(F.col("_in_s"), incoming(c, "_s_")).otherwise(F.col(c)).alias(c) if c in update_cols else F.col(c)
+        for c in target.columns
+    ])
+
+    known = target.select(*key).join(source.select(*key), key, "left_semi")
+    order = _cols(order_by or key)
+    order += [k for k in key if k not in order]
+    new = source.join(known, key, "left_anti").select(
+        *[incoming(c).alias(c) for c in target.columns], *[F.col(c).alias(f"_order_{c}") for c in order])
+    numbered = assign_ids(new, [f"_order_{c}" for c in order], start=max_id(target, id_col), id_col=id_col)
     return kept.unionByName(numbered.select(*target.columns))
 
 
@@ -166,13 +138,15 @@ def net_effect(
     last_cols: Sequence[str],
     first_cols: Sequence[str] = (),
     order_cols: Sequence[str] = (),
+    writes_col: str | None = None,
 ) -> DataFrame:
     """Net effect of successive writes per key, as if upserted one by one.
 
     Columns in ``last_cols`` come from the write with the highest ``seq``
     (NULLs included); insert-only ``first_cols`` from the write with the
     lowest.  ``order_cols`` plus ``seq`` of the earliest write are returned as
-    ``_first_<col>`` for id ordering.  ``max_by``/``min_by`` are ordinary
+    ``_first_<col>`` for id ordering.  ``writes_col`` names a column for the
+    number of distinct writes.  ``max_by``/``min_by`` are ordinary
     aggregates with map-side partial aggregation, so repeated identical
     writes and hot keys cost nothing extra; one shuffle on the key.
     """
@@ -182,12 +156,16 @@ def net_effect(
         aggs.append(F.min_by(F.struct(*first_cols), F.col(seq)).alias("_first"))
     if order_cols:
         aggs.append(F.min(F.struct(*order_cols, seq)).alias("_order"))
+    if writes_col:
+        aggs.append(F.count_distinct(seq).alias(writes_col))
     grouped = writes.groupBy(*key).agg(*aggs)
     cols = [F.col(k) for k in key]
     cols += [F.col(f"_last.{c}").alias(c) for c in last_cols]
     cols += [F.col(f"_first.{c}").alias(c) for c in first_cols]
     if order_cols:
         cols += [F.col(f"_order.{c}").alias(f"_first_{c}") for c in [*order_cols, seq]]
+    if writes_col:
+        cols.append(F.col(writes_col))
     return grouped.select(*cols)
 
 

@@ -21,9 +21,20 @@ from pyspark.sql import types as T
 
 from stellate.session import shuffle_partitions
 
-# A key table at most this many rows is broadcast instead of shuffled
-# (a few columns of one million rows stay well under 100 MB per executor).
-BROADCAST_ROWS = 1_000_000
+# A key table of at most this size is broadcast instead of shuffled.
+BROADCAST_BYTES = 32 << 20
+
+
+def size_in_bytes(df: DataFrame) -> int:
+    """Bytes of a table's values: 8 for each, and the length of texts.
+
+    For a written table without texts this reads file metadata only.
+    """
+    size = F.count(F.lit(1)) * F.lit(8 * len(df.columns))
+    for field in df.schema:
+        if isinstance(field.dataType, T.StringType):
+            size = size + F.coalesce(F.sum(F.octet_length(F.col(field.name))), F.lit(0))
+    return df.agg(size).first()[0]
 
 
 def hot_keys(df: DataFrame, cols: Sequence[str], partitions: int | None = None) -> dict[str, list[tuple]]:
@@ -67,11 +78,11 @@ def lookup_join(
     how: str = "inner",
     hot: Sequence[tuple] = (),
     salt_from: str | None = None,
-    small_rows: int | None = None,
+    small_bytes: int | None = None,
 ) -> DataFrame:
     """Join a large table to a key table (one row per ``small_key``).
 
-    * A key table of at most ``BROADCAST_ROWS`` rows (measured, not assumed)
+    * A key table of at most ``BROADCAST_BYTES`` (measured, not assumed)
       is broadcast: no shuffle of the large side at all.
     * Otherwise, keys listed in ``hot`` are salted over ``salts`` values taken
       from ``salt_from`` (a stable column, so retried tasks route rows the
@@ -79,9 +90,9 @@ def lookup_join(
 
     ``how`` is ``inner`` or ``left``; the key column of ``small`` is dropped.
     """
-    if small_rows is None:
-        small_rows = small.count()
-    if small_rows <= BROADCAST_ROWS:
+    if small_bytes is None:
+        small_bytes = size_in_bytes(small)
+    if small_bytes <= BROADCAST_BYTES:
         joined = big.join(F.broadcast(small), big[big_key] == small[small_key], how)
         return joined.drop(small[small_key])
     if not hot or salt_from is None:
@@ -122,13 +133,13 @@ def lookup_joins(
 ) -> DataFrame:
     """Chain ``lookup_join`` over several key tables ``(big_col, small, small_key)``.
 
-    Key tables are counted first; hot keys are measured (in one pass) only
+    Key tables are measured first; hot keys are measured (in one pass) only
     for the columns whose key table is too large to broadcast.
     """
-    sizes = [small.count() for _, small, _ in lookups]
-    shuffled = [col for (col, _, _), n in zip(lookups, sizes) if n > BROADCAST_ROWS]
+    sizes = [size_in_bytes(small) for _, small, _ in lookups]
+    shuffled = [col for (col, _, _), n in zip(lookups, sizes) if n > BROADCAST_BYTES]
     hot = hot_keys(big, shuffled, partitions) if shuffled and salt_from else {}
     out = big
     for (col, small, small_key), n in zip(lookups, sizes):
-        out = lookup_join(out, small, col, small_key, how, hot.get(col, ()), salt_from, small_rows=n)
+        out = lookup_join(out, small, col, small_key, how, hot.get(col, ()), salt_from, small_bytes=n)
     return out

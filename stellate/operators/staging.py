@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stellate.operators.constraints import too_long
-from stellate.operators.merge import assign_ids, max_id, net_effect, upsert
+from stellate.operators.merge import assign_ids, net_effect, upsert
 from stellate.operators.skew import lookup_joins
 
 TEXT_LIMIT = 255
@@ -239,7 +239,3 @@ def quarantine_sales(resolved: DataFrame) -> DataFrame:
         .select(F.lit("sale_feed").alias("feed"), "seq", "natural_key", "reason", "column")
         .dropDuplicates(["seq"])
     )
-
-
-def next_staging_id(staged: DataFrame) -> int:
-    return max_id(staged)

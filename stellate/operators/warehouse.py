@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stellate.functions.keys import date_key, fact_key, time_key
 from stellate.operators.constraints import check_not_null, check_unique
-from stellate.operators.merge import assign_ids, max_id, upsert
+from stellate.operators.merge import assign_ids, upsert
 from stellate.operators.skew import lookup_joins
 from stellate.specs import DIM_ARTICLE, DIM_CUSTOMER, DIM_STORE, FACT_SALE, TableSpec
 
@@ -184,7 +184,3 @@ def fact_key_collisions(grain: DataFrame) -> DataFrame:
         F.max("_sale_nk").alias("max_sale_nk"),
         F.max_by("_sale_nk", "_sale_id").alias("winner_sale_nk"),
     ).where("sales > 1")
-
-
-def next_fact_id(fact: DataFrame) -> int:
-    return max_id(fact)

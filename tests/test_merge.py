@@ -10,15 +10,23 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stellate.operators import merge, skew
+from stellate.operators import merge
 from stellate.operators.constraints import check_length, check_not_null, check_unique
 
 SCHEMA = "id bigint, k bigint, a string, b string"
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1_000_000])
-def test_upsert_rules(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_limit)
+@pytest.fixture(params=["-1", "10MB"])
+def broadcast_limit(spark, request):
+    """Spark's own limit, so that joins shuffle both sides or broadcast the small one."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.set(name, before)
+
+
+def test_upsert_rules(spark, broadcast_limit):
     target = spark.createDataFrame([(1, 10, "x", "keep"), (2, 20, "y", "keep"), (5, 30, "z", "keep")], SCHEMA)
     source = spark.createDataFrame([(20, None, "new"), (40, "w", "new"), (35, "v", "new")], "k bigint, a string, b string")
     out = {r.k: r for r in merge.upsert(target, source, "k", ["a"]).collect()}

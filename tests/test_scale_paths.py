@@ -28,7 +28,7 @@ def test_shuffled_salted_lookups_give_the_same_staging_and_fact(spark, small, mo
     )
     fact_b = {tuple(r) for r in wh.load_fact_sale(None, broadcast, *dims, LOAD_CLOCK).drop("id").collect()}
     rows_b = sorted(tuple(r) for r in broadcast.collect())
-    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     shuffled = stg.stage_sales(feed, customers, stores, articles)
     plan = stg.resolve_sale_writes(feed, customers, stores, articles)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan

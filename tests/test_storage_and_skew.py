@@ -41,7 +41,7 @@ def test_salted_lookup_equals_plain_join(spark, monkeypatch):
     small = spark.range(0, 40).select(F.col("id").alias("key"), (F.col("id") * 10).alias("v"))
     hot = skew.hot_keys(big, ["k"], partitions=8)
     assert [h[0] for h in hot["k"]] == ["7"] and hot["k"][0][1] >= 2
-    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     joined = skew.lookup_join(big, small, "k", "key", "left", hot["k"], salt_from="seq")
     plain = big.join(small, big.k == small.key, "left").drop("key")
     assert sorted(joined.collect()) == sorted(plain.select(*joined.columns).collect())
