@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stellate.operators import graph
 from stellate.operators import hierarchy as h
+from stellate.operators.release import apply_release
 from stellate.session import cut_plan, run_folder
 from stellate.sources.feeds import read_catalog
 from stellate.sources.versions import TableStore
@@ -39,11 +40,14 @@ def link_flow_steps(
     t = _tables(spark, root)
     dag_ids = dag_ids if dag_ids is not None else _first_values(t["flow"], "dag_id", "id", 2)
     if step_names is None:
-        linked = t["flow_link"].join(t["flow"].where(F.col("dag_id").isin(dag_ids)).select(F.col("id").alias("id_dag")), "id_dag")
-        step_names = [r[0] for r in t["flow_step"].join(linked.select(F.col("id_task").alias("id")), "id").select("name").distinct().collect()]
-        step_names += _first_values(t["flow_step"], "name", "id", 3)
+        flows = t["flow"].where(F.col("dag_id").isin(dag_ids)).select(F.col("id").alias("id_dag"))
+        linked = t["flow_link"].join(flows, "id_dag").select(F.col("id_task").alias("id"))
+        names = t["flow_step"].join(linked, "id", "left_semi").select("name").unionAll(
+            t["flow_step"].orderBy("id").limit(3).select("name"))
+        members = t["flow_step"].join(names, "name", "left_semi")
+    else:
+        members = h.chosen(t["flow_step"], "name", step_names)
     groups = h.chosen(t["flow"], "dag_id", dag_ids)
-    members = h.chosen(t["flow_step"], "name", step_names)
     out = h.link_members(t["flow_link"], groups, members, conn)
     store = TableStore(spark, run_folder(spark, "catalog"))
     version = store.write(out, "flow_link")
@@ -63,6 +67,26 @@ def attach_flow_schedule(spark: SparkSession, root: str, rows: Sequence[tuple] |
     return h.attach_to_group(t["flow_schedule"], params, t["flow"]).select("id", "name", "id_dag", "active", "execute_at")
 
 
+def deploy_release(spark: SparkSession, root: str, release: dict[str, DataFrame]) -> DataFrame:
+    """Released templates, jobs and steps upserted onto the catalog; the three tables
+    are published together.  Returns the rows of all three."""
+    store = TableStore(spark, run_folder(spark, "catalog"))
+    tables = apply_release(_tables(spark, root), release)
+    versions = {name: store.write(table, name) for name, table in tables.items()}
+    store.publish("catalog", versions)
+    parts = [
+        store.read_published("catalog", table).select(
+            F.lit(entity).alias("entity"), F.col(name).alias("name"), "id",
+            id_template.cast("long").alias("id_template"), F.col(detail).alias("detail"), "created_by")
+        for table, entity, name, id_template, detail in (
+            ("flow_template", "template", "nk", F.lit(None), "template_src"),
+            ("flow", "flow", "dag_id", F.col("id_template"), "dag_start_date"),
+            ("flow_step", "step", "name", F.col("id_template"), "cmd"),
+        )
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def closure_self_rows(spark: SparkSession, root: str, dag_ids: Sequence[str] | None = None) -> DataFrame:
     """Depth-0 self rows added for every link of the chosen jobs."""
     t = _tables(spark, root)
@@ -119,7 +143,7 @@ def flow_steps_for_flow(spark: SparkSession, root: str, id_dag=None) -> DataFram
         top = listing.groupBy("id_dag").count().orderBy(F.col("count").desc(), "id_dag").limit(1).collect()
         id_dag = top[0]["id_dag"] if top else -1
     return spark.sql(
-        "SELECT * FROM {listing} WHERE CAST(id_dag AS STRING) = CAST(:id_dag AS STRING)",
+        "SELECT * FROM {listing} WHERE id_dag = TRY_CAST(:id_dag AS BIGINT)",
         args={"id_dag": id_dag}, listing=listing,
     )
 

@@ -37,7 +37,7 @@ class Staging:
     customers: DataFrame
     articles: DataFrame
     stores: DataFrame
-    sales: DataFrame
+    sales: DataFrame | None = None  # dimensions need none
 
 
 @dataclass

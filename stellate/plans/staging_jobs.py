@@ -115,17 +115,12 @@ def unresolved_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def sale_writes_net_effect(spark: SparkSession, root: str) -> DataFrame:
     """Net effect of all writes per sale number, without validation."""
-    feed = src.read_feed(spark, root, "sale_feed")
-    # Copies share nk and seq: one shuffle on nk serves both the copy-free
-    # write count and the net effect.
-    distinct_writes = feed.repartition("nk").dropDuplicates(["nk", "seq"])
     net = merge.net_effect(
-        distinct_writes, "nk", "seq",
+        src.read_feed(spark, root, "sale_feed"), "nk", "seq",
         ["customer_number", "store_number", "article_number", "price", "amount", "created_by"],
-        ["sale_date"],
+        ["sale_date"], writes_col="writes",
     )
-    counts = distinct_writes.groupBy("nk").agg(F.count(F.lit(1)).alias("writes"))
-    return net.join(counts, "nk").select(
+    return net.select(
         "nk", "customer_number", "store_number", "article_number", "sale_date",
         "price", "amount", "created_by", "writes",
     )

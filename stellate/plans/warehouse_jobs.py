@@ -268,13 +268,15 @@ def stale_fact_rows(spark: SparkSession, root: str, batch: int | None = None, no
 
 
 def dimension_change_summary(spark: SparkSession, root: str, batch: int | None = None, now: datetime = LOAD_CLOCK) -> DataFrame:
-    """What each dimension upsert of batch B did per key."""
+    """What each dimension upsert of one delivery batch did per key."""
     if batch is None:
-        batch = middle_batch(src.read_feed(spark, root, "sale_feed"))
+        shopper, product, outlet = (
+            src.read_feed(spark, root, name).select("batch_no") for name in ("shopper_feed", "product_feed", "outlet_feed"))
+        batch = middle_batch(shopper.unionAll(product).unionAll(outlet))
     store = TableStore(spark, run_folder(spark, "changes"))
     before_pipe = Pipeline(spark, root, store=store, max_batch=batch - 1)
-    before_staging = before_pipe.stage()
-    old = before_pipe.load_dimensions(before_staging, now)
+    customers, stores, articles = before_pipe.masters()
+    old = before_pipe.load_dimensions(Staging(customers, articles, stores), now)
     after_pipe = Pipeline(spark, root, store=store, max_batch=batch)
     customers, stores, articles = after_pipe.masters()
     parts = []
