@@ -127,6 +127,18 @@ def similar(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray, threshold: flo
     return result
 
 
+def join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The roots once each ``a`` is linked to its ``b``; rows that had one root still have one.
+
+    Each root is its own.  Only roots are moved, each to a smaller one, and the rows below follow.
+    """
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` (the smallest node that it is connected to) for all nodes of
     the edges ``a``, ``b``.  A round moves each root along the edges, then replaces it by
@@ -236,11 +248,7 @@ def near_copies(
                     p, q = a[x:y][same], b[x:y][same]
                     np.add.at(links, p, 1)
                     np.add.at(links, q, 1)
-                    while (root[p] != root[q]).any():
-                        low = np.minimum(root[p], root[q])
-                        for end in (root[p], root[q], p, q):
-                            np.minimum.at(root, end, low)
-                        root = root[root]
+                    root = join_roots(root, p, q)
             some = np.flatnonzero(links)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(node[some]), pa.array(node[root[some]]), pa.array(links[some])], names=["a", "b", "n"])

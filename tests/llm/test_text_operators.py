@@ -15,7 +15,7 @@ from stellate.llm import language_id, toxicity
 from stellate.llm.decontamination import find_items
 from stellate.llm.exact_copies import CopyIndex
 from stellate.llm.fm_index import FMIndex
-from stellate.llm.near_copies import near_copies
+from stellate.llm.near_copies import join_roots, near_copies
 from stellate.llm.packing import pack_documents
 from stellate.llm.personal_data import find_personal_data
 from stellate.llm.queries import tokenizer_file
@@ -193,6 +193,22 @@ def test_near_copies_equal_all_pairs(spark, none):
     assert near_copies(none).count() == 0
 
 
+def test_links_of_earlier_chunks_stay():
+    """The first links are such that the second chunk moves a root and a row below it apart."""
+    root = join_roots(np.arange(15), np.array([1, 2, 2, 0]), np.array([10, 12, 14, 13]))
+    root = join_roots(root, np.array([10, 13]), np.array([12, 14]))
+    assert (root[[0, 1, 2, 10, 12, 13, 14]] == 0).all()
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        a, b = rng.integers(0, 40, (2, 30))
+        root, group = np.arange(40), np.arange(40)
+        for x, y in zip(a, b):
+            group[group == max(group[x], group[y])] = min(group[x], group[y])
+        for at in range(0, 30, 5):
+            root = join_roots(root, a[at:at + 5], b[at:at + 5])
+        assert (root == group).all()
+
+
 def test_near_copies_take_odd_rows(docs):
     rows = {(r["doc_id"], r["class_id"]) for r in near_copies(docs).collect()}
     assert {(5, 3), (3, 3), (None, 3), (7, 7), (8, 8), (9, 9), (11, 11), (12, 11)} <= rows
