@@ -1,7 +1,7 @@
 """Find personal data in texts, also where it is disguised.
 
 Plain e-mail addresses, IPv4 addresses, payment card and phone numbers are found by
-their form.  A text with signs of a disguise is then rewritten by transducers:
+their form.  Each text is then rewritten by transducers:
 look-alike characters become ASCII, "(at)" and "dot" become signs, spelled digits
 become digits.  Each rewriting keeps where its output came from, so what the same
 detectors find in the rewritten text is reported at its place in the source.
@@ -141,15 +141,6 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     return [s for s in spans if not any(s[0] < p[2] and p[0] < s[2] for p in plain)]
 
 
-def _signs_of_disguise(text: str, lead: bool) -> bool:
-    """Whether rewriting could show anything; ``lead``: the text has characters beyond Latin."""
-    low = text.lower()
-    return (
-        lead or "dot" in low or any(c in low for c in ("(at", "[at", "{at", "<at", "( at", "[ at", "(@", "[@"))
-        or sum(low.count(word) for word in DIGIT_WORDS) >= 4
-    )
-
-
 def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents, all their columns in ``document``, with the spans found in them.
 
@@ -172,19 +163,14 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
             texts = batch.column(0).field(place)
             for first, end, data, offsets in blocks(texts):
                 # An identifier needs a digit or an @ sign, unless it is disguised.
-                def having(mask: np.ndarray) -> set[int]:
-                    return set((np.searchsorted(offsets, np.flatnonzero(mask), "right") - 1).tolist())
-
-                marked = having((data == 0x40) | ((data >= 0x30) & (data <= 0x39)))
-                # Lead bytes of Greek, Cyrillic and all later scripts, and of the soft hyphen with its like.
-                beyond = having((data >= 0xCD) | (data == 0xC2))
+                signs = np.flatnonzero((data == 0x40) | ((data >= 0x30) & (data <= 0x39)))
+                marked = set((np.searchsorted(offsets, signs, "right") - 1).tolist())
                 plain, spans = [], []
                 for i, value in enumerate(texts.slice(first, end - first)):
                     text = value.as_py() or ""
                     own = plain_spans(text) if i in marked else []
-                    more = disguised_spans(text, own) if _signs_of_disguise(text, i in beyond) else []
                     plain.append(rows(own))
-                    spans.append(rows(sorted(own + more)))
+                    spans.append(rows(sorted(own + disguised_spans(text, own))))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, end - first),
                      pa.array(plain, arrow.field(1).type), pa.array(spans, arrow.field(2).type)],
