@@ -123,7 +123,7 @@ def undisguised(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """What only the rewritten text shows, away from the ``plain`` spans."""
+    """What only the rewritten text shows: spans with a character outside the ``plain`` ones."""
     rewritten, places = undisguised(text)
     if rewritten == text:
         return []
@@ -138,13 +138,25 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         return (first, last)[side] if at < end else at - end + last + side
 
     spans = [(source(a, 0), kind, source(b - 1, 1)) for a, kind, b in plain_spans(rewritten)]
-    return [s for s in spans if not any(s[0] < p[2] and p[0] < s[2] for p in plain)]
+    found, reach, k = [], 0, 0
+    for span in spans:
+        while k < len(plain) and plain[k][0] <= span[0]:
+            reach = max(reach, plain[k][2])
+            k += 1
+        covered, following = reach, k
+        while following < len(plain) and plain[following][0] <= covered < span[2]:
+            covered = max(covered, plain[following][2])
+            following += 1
+        if covered < span[2]:
+            found.append(span)
+    return found
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents, all their columns in ``document``, with the spans found in them.
 
-    ``plain`` holds what is written openly, ``spans`` also what is disguised.  A span
+    ``plain`` holds what is written openly, ``spans`` also what is disguised; where a
+    disguise goes on after an open part, ``spans`` has both that part and the whole.  A span
     has ``kind``, ``start`` and ``end`` (code points, end exclusive); spans are in the
     order of their start, then of ``KINDS``.  NULL and empty texts have none.
     """

@@ -241,6 +241,7 @@ def test_disguised_personal_data(spark):
         "call plus one nine eight eight five five five two four eight five": ["plus one nine eight eight five five five two four eight five"],
         "call plus 44 20 7946 0958": ["plus 44 20 7946 0958"],
         "+1 2o2 555 0143": ["+1 2o2 555 0143"], "+1 202 555 zero one 43": ["+1 202 555 zero one 43"],
+        "+44 20 7946 095 eight": ["+44 20 7946 095", "+44 20 7946 095 eight"],
         "host 10.0.0.256 and 10.0.0.25": ["10.0.0.25"],
         "jоhn@exаmple.com": ["jоhn@exаmple.com"],
         "see us at example.com, look at the dot product": [], "": [], None: [],
