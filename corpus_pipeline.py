@@ -20,8 +20,14 @@ from stellate.session import cut_plan, run_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Reject texts without a letter, and those for which no language reaches a probability of 0.4."""
-    found = language_id.identify(docs, language_id.train(docs, "lang"))
+    """Reject texts without a letter, and those for which no language reaches a probability of 0.4.
+
+    If no document has a label to learn from, all texts with a letter stay.
+    """
+    model = language_id.train(docs, "lang")
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model)
     return found.where((F.col("language") != language_id.UNKNOWN) & (F.col("score") >= 0.4)).select("document.*")
 
 
