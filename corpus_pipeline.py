@@ -18,6 +18,8 @@ from stellate.llm.packing import pack_documents
 from stellate.llm.queries import END_ID, tokenizer_file
 from stellate.session import cut_plan, run_folder
 
+PASSAGE = 10  # words
+
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Reject texts without a letter, and those for which no language reaches a probability of 0.4.
@@ -45,9 +47,14 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Reject documents that hold a passage of a benchmark item."""
+    """Reject documents that hold ``PASSAGE`` words in a row of a benchmark item.
+
+    Shorter items reject nothing: an answer such as a name or a number also stands in
+    documents that have nothing to do with the benchmark.
+    """
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return find_items(docs, items).where("n_hit = 0").select("document.*")
+    items = items.where(F.regexp_count("text", F.lit(r"[0-9A-Za-z\P{ASCII}]+")) >= PASSAGE)
+    return find_items(docs, items, PASSAGE).where("n_hit = 0").select("document.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

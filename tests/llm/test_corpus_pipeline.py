@@ -11,3 +11,11 @@ SCHEMA = "doc_id long, text string, lang string"
 def test_documents_without_any_label_stay(spark):
     docs = spark.createDataFrame([(1, "Some words", None), (2, "Des mots", None), (3, "12 !?", None), (4, None, None)], SCHEMA)
     assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 2}
+
+
+def test_short_items_reject_no_documents(spark):
+    passage = "one two three four five six seven eight nine tën"
+    folder = run_folder(spark, "test")
+    spark.createDataFrame([("a", "Paris"), ("b", passage), ("c", None)], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "We met in Paris.", None), (2, f"So: {passage}!", None), (3, None, None)], SCHEMA)
+    assert {r["doc_id"] for r in corpus_pipeline.without_benchmark_passages(spark, docs, folder).collect()} == {1, 3}
