@@ -41,9 +41,19 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of similar texts, keep the document with the smallest id."""
-    others = near_copies(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of similar texts, keep the document with the smallest id.
+
+    Ids may repeat or be missing, so a row is known by its place in the Parquet files
+    that ``docs`` is read from; one without an id comes last.
+    """
+    key = F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id",
+        F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    rows = docs.select("*", key.alias("_row"))
+    others = near_copies(rows, id_col="_row").where("_row != class_id").select("_row.file", "_row.place")
+    return rows.join(
+        others, (F.col("_row.file") == others["file"]) & (F.col("_row.place") == others["place"]), "left_anti",
+    ).select(docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

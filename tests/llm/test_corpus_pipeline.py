@@ -19,3 +19,17 @@ def test_short_items_reject_no_documents(spark):
     spark.createDataFrame([("a", "Paris"), ("b", passage), ("c", None)], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
     docs = spark.createDataFrame([(1, "We met in Paris.", None), (2, f"So: {passage}!", None), (3, None, None)], SCHEMA)
     assert {r["doc_id"] for r in corpus_pipeline.without_benchmark_passages(spark, docs, folder).collect()} == {1, 3}
+
+
+def test_near_copies_go_row_by_row(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [
+        (2, text, "a"), (5, text + " end", "b"), (5, "another text that is like no other one", "c"),
+        (None, text + " fin", "d"), (7, "x " + " ".join(f"v{i}" for i in range(60)), "e"), (7, " ".join(f"v{i}" for i in range(60)), "f"),
+        (None, None, "g"), (None, "alone without an id", "h"),
+    ]
+    docs = cut_plan(spark.createDataFrame(rows, SCHEMA).repartition(3), "test")
+    kept = corpus_pipeline.without_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    kept = {r["lang"] for r in kept.collect()}
+    assert kept - {"e", "f"} == {"a", "c", "g", "h"} and len(kept & {"e", "f"}) == 1
