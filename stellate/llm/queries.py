@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 from stellate.llm import language_id, toxicity
 from stellate.llm.decontamination import find_items
 from stellate.llm.exact_copies import CopyIndex
+from stellate.llm.fill_in_middle import fill_in_middle, restored
+from stellate.llm.hard_negatives import mine_hard_negatives
 from stellate.llm.near_copies import near_copies
 from stellate.llm.packing import pack_documents
 from stellate.llm.personal_data import KINDS
 from stellate.llm.personal_data import find_personal_data as personal_data_spans
 from stellate.llm.repeated_passages import remove_repeats
 from stellate.llm.sampling import held_out, sample_labelled
+from stellate.llm.source_mix import mix_sources
 from stellate.llm.token_files import read_token_files, write_token_files
+from stellate.operators.merge import assign_ids
 from stellate.session import run_folder
 
 END_ID = 2
@@ -113,3 +117,29 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return result.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector.  A seventh of the labels is changed first, so that some are wrong."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding", label.alias("label"))
+    return mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged so that its middle comes last, with checksums of the result and the text."""
+    cut = fill_in_middle(_documents(spark, folder).select("doc_id", "text"))
+    return cut.select(
+        "document.doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a mix takes from every document; sources weigh 5, 2 and 1 in turn, by name."""
+    docs = _documents(spark, folder)
+    names = docs.select("source", F.col("source").isNull().alias("unnamed")).distinct()
+    turn = F.element_at(F.array(F.lit(5), F.lit(2), F.lit(1)), (F.pmod(F.col("id") - 1, F.lit(3)) + 1).cast("int"))
+    weights = assign_ids(names, ["unnamed", "source"]).select("source", turn.alias("weight"))
+    taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["start"])
+    return mix_sources(docs, weights).select("doc_id", "size", "source_size", "target", taken.alias("taken"))
