@@ -10,12 +10,12 @@ into honest probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +27,7 @@ BITS = 16
 ORDERS = (1, 2, 3)
 SCALE = 50.0  # a mean over many n-grams is small; this brings the inputs near one
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _MIX = (0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35)
 
 

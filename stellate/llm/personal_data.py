@@ -41,14 +41,16 @@ DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "e
 # Endings that make "name at host dot com", written without brackets, an address.
 ENDINGS = "com org net edu gov info io co uk de fr es it eu"
 _SPELLED = "|".join(DIGIT_WORDS)
-_OPEN, _CLOSE = r"\s*[\[({<]\s*", r"\s*[\])}>]\s*"
-_DOT = rf"(?:{_OPEN}(?:dot|\.){_CLOSE}|\s+dot\s+)"
+# A match begins where its white space begins, so a long run of it is read only once.
+_SPACE = r"(?<!\s)\s++"
+_OPEN, _CLOSE = rf"(?:{_SPACE})?[\[({{<]\s*+", r"\s*+[\])}>]\s*+"
+_DOT = rf"(?:{_OPEN}(?:dot|\.){_CLOSE}|{_SPACE}dot\s++)"
 _DISGUISE = re.compile(
-    rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}|\s+at\s+(?=[a-z0-9-]+(?:(?:{_DOT}|\.)[a-z0-9-]+)*{_DOT}(?:{'|'.join(ENDINGS.split())})\b))"
+    rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}|{_SPACE}at\s++(?=[a-z0-9-]++(?:(?:{_DOT}|\.)[a-z0-9-]++)*{_DOT}(?:{'|'.join(ENDINGS.split())})\b))"
     rf"|(?P<dot>{_DOT})"
     rf"|(?P<digit>\b(?:{_SPELLED})\b)"
     rf"|(?P<gap>(?<=[a-z])[ -](?=(?:{_SPELLED})\b))"
-    r"|(?P<plus>\bplus\s+(?=[0-9]|(?:" + _SPELLED + r")\b))"
+    r"|(?P<plus>\bplus\s++(?=[0-9]|(?:" + _SPELLED + r")\b))"
     r"|(?P<zero>(?<=[0-9])o(?=[0-9]))|(?P<one>(?<=[0-9])[il](?=[0-9]))"
     r"|(?P<hidden>[​-‍⁠﻿­])", re.IGNORECASE)
 _SIGNS = {"at": "@", "dot": ".", "gap": "", "plus": "+", "zero": "0", "one": "1", "hidden": ""}

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from stellate.llm.exact_copies import CopyIndex
 from stellate.llm.fm_index import FMIndex
 from stellate.llm.near_copies import join_roots, near_copies
 from stellate.llm.packing import pack_documents
-from stellate.llm.personal_data import find_personal_data
+from stellate.llm.personal_data import disguised_spans, find_personal_data
 from stellate.llm.queries import tokenizer_file
 from stellate.llm.repeated_passages import remove_repeats
 from stellate.llm.suffix_array import repeats
@@ -58,6 +60,21 @@ def test_token_ids_equal_the_tokenizer_s():
             assert ids[ends[i]:ends[i + 1]].tolist() == [*whole.encode(text, add_special_tokens=False).ids, 2]
 
 
+def test_token_ids_of_random_latin_texts():
+    """Also of a tokenizer with other rules than those the encoder knows."""
+    rng = random.Random(8)
+    texts = ["".join(rng.choice("abcİIıŞşéßÅ.,!'’- 12\n") for _ in range(rng.randrange(30))) for _ in range(3000)] + ["SERGİ."]
+    data = pa.array(texts)
+    for name, fast in (("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)):
+        path = os.path.join(os.path.dirname(tokenizer_file()), name)
+        assert encoder(path, 2).cuts == fast
+        whole = Tokenizer.from_file(path)
+        for first, end, block, offsets in blocks(data, 5000):
+            ids, ends = encoder(path, 2).encode(block, offsets)
+            for i, text in enumerate(texts[first:end]):
+                assert ids[ends[i]:ends[i + 1]].tolist() == [*whole.encode(text, add_special_tokens=False).ids, 2], text
+
+
 def test_token_planes_round_trip():
     for n in (0, 1, 65_536, 70_001):
         ids = np.random.default_rng(n).integers(0, 1 << 32, n, np.uint32)
@@ -252,6 +269,12 @@ def test_disguised_personal_data(spark):
         assert [text[s["start"]:s["end"]] for s in row["spans"]] == texts[text]
 
 
+def test_long_white_space_is_read_once():
+    for text in (" " * 1_000_000, "(" + " " * 1_000_000 + "at", "dot" + "\n" * 1_000_000 + "dot"):
+        start = time.monotonic()
+        assert not disguised_spans(text, []) and time.monotonic() - start < 1
+
+
 def test_language_of_unseen_texts(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     model = language_id.train(docs.where("doc_id % 3 != 0"), "lang")
@@ -264,6 +287,8 @@ def test_languages_take_odd_rows(docs, none):
     model = language_id.train(docs.withColumn("lang", F.when(F.col("doc_id") > 4, "en")), "lang")
     rows = language_id.identify(docs, model).selectExpr("document.doc_id", "language").collect()
     assert {r[0] for r in rows if r[1] == "und"} == {7, 8, 9, 10}
+    signs = docs.sparkSession.createDataFrame([("½ ² Ⅷ",), ("ª",)], "text string")
+    assert [r["language"] != "und" for r in language_id.identify(signs, model).collect()] == [False, True]
 
 
 def test_toxicity_of_unseen_texts(spark):
@@ -281,6 +306,21 @@ def test_toxicity_of_unseen_texts(spark):
     assert np.mean([r[0] == r[1] for r in scored]) > 0.95
 
 
+def test_toxicity_depends_on_the_text_alone():
+    """The network has random weights, large ones."""
+    network = toxicity.Network.new()
+    network.words[:-1] *= 100
+    texts = ["", "one two", "three", None, "four five six seven", "", "eight nine"]
+
+    def scores(chosen):
+        parts = [network.score(*toxicity.word_rows(data, offsets)) for _, _, data, offsets in blocks(pa.array(chosen, pa.string()))]
+        return np.concatenate(parts)
+
+    together = scores(texts)
+    assert np.allclose(together, [scores([t])[0] for t in texts], atol=1e-5)
+    assert np.allclose(together[::-1], scores(texts[::-1]), atol=1e-5) and len(set(together.round(4))) > 3
+
+
 def test_toxicity_takes_odd_rows(docs, none):
     network = toxicity.train(none.withColumn("toxic", F.lit(1)), "toxic")
     assert all(0 <= r["score"] <= 1 for r in toxicity.score_texts(docs, network).collect())
