@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,8 +79,10 @@ def lookup_join(
     hot: Sequence[tuple] = (),
     salt_from: str | None = None,
     small_bytes: int | None = None,
+    also: Column | None = None,
 ) -> DataFrame:
-    """Join a large table to a key table (one row per ``small_key``).
+    """Join a large table to a key table (one row per ``small_key``, unless the
+    condition ``also`` tells its rows apart).
 
     * A key table of at most ``BROADCAST_BYTES`` (measured, not assumed)
       is broadcast: no shuffle of the large side at all.
@@ -92,11 +94,12 @@ def lookup_join(
     """
     if small_bytes is None:
         small_bytes = size_in_bytes(small)
+    also = F.lit(True) if also is None else also
     if small_bytes <= BROADCAST_BYTES:
-        joined = big.join(F.broadcast(small), big[big_key] == small[small_key], how)
+        joined = big.join(F.broadcast(small), (big[big_key] == small[small_key]) & also, how)
         return joined.drop(small[small_key])
     if not hot or salt_from is None:
-        joined = big.join(small, big[big_key] == small[small_key], how)
+        joined = big.join(small, (big[big_key] == small[small_key]) & also, how)
         return joined.drop(small[small_key])
     spark = big.sparkSession
     key_type = small.schema[small_key].dataType
@@ -120,26 +123,27 @@ def lookup_join(
         .drop("_hk", "_salts")
         .withColumnRenamed("_salt", "_salt_s")
     )
-    cond = (b[big_key] == s[small_key]) & (b["_salt"] == s["_salt_s"])
+    cond = (b[big_key] == s[small_key]) & (b["_salt"] == s["_salt_s"]) & also
     return b.join(s, cond, how).drop(s[small_key]).drop("_salt", "_salt_s")
 
 
 def lookup_joins(
     big: DataFrame,
-    lookups: Sequence[tuple[str, DataFrame, str]],
+    lookups: Sequence[tuple],
     how: str = "inner",
     salt_from: str | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Chain ``lookup_join`` over several key tables ``(big_col, small, small_key)``.
+    """Chain ``lookup_join`` over several key tables ``(big_col, small, small_key)``,
+    each with a further join condition if need be.
 
     Key tables are measured first; hot keys are measured (in one pass) only
     for the columns whose key table is too large to broadcast.
     """
-    sizes = [size_in_bytes(small) for _, small, _ in lookups]
-    shuffled = [col for (col, _, _), n in zip(lookups, sizes) if n > BROADCAST_BYTES]
+    sizes = [size_in_bytes(small) for _, small, *_ in lookups]
+    shuffled = [col for (col, *_), n in zip(lookups, sizes) if n > BROADCAST_BYTES]
     hot = hot_keys(big, shuffled, partitions) if shuffled and salt_from else {}
     out = big
-    for (col, small, small_key), n in zip(lookups, sizes):
-        out = lookup_join(out, small, col, small_key, how, hot.get(col, ()), salt_from, small_bytes=n)
+    for (col, small, small_key, *also), n in zip(lookups, sizes):
+        out = lookup_join(out, small, col, small_key, how, hot.get(col, ()), salt_from, n, *also)
     return out

@@ -127,11 +127,15 @@ def resolve_sale_writes(
     stores: DataFrame,
     articles: DataFrame,
     partitions: int | None = None,
+    wait: bool = False,
 ) -> DataFrame:
     """Every sale write with the staging ids of the customer, store and
     article it names, or NULL where that number was not staged by the
     write's own batch.
 
+    With ``wait``, a write whose numbers are staged later has their ids too, and
+    ``applied_batch`` is the batch that brings the last of them, or the write's own.
+
     Three lookups against key tables; small ones are broadcast after a row
     count, large ones are shuffled with the hot numbers (walk-in customer,
     flagship store, best sellers) salted so no task receives a third of the
@@ -146,7 +150,10 @@ def resolve_sale_writes(
         )
     ]
     out = lookup_joins(sales, lookups, "left", salt_from="seq", partitions=partitions)
-    for prefix in ("c", "s", "a"):
+    if wait:
+        out = out.withColumn("applied_batch", F.greatest("batch_no", "_c_batch", "_s_batch", "_a_batch"))
+        out = out.drop("_c_batch", "_s_batch", "_a_batch")
+    for prefix in () if wait else ("c", "s", "a"):
         known = F.col(f"_{prefix}_batch") <= F.col("batch_no")
         out = out.withColumn(f"_{prefix}_id", F.when(known, F.col(f"_{prefix}_id"))).drop(f"_{prefix}_batch")
     return (
@@ -179,6 +186,25 @@ def stage_sales_from_resolved(resolved: DataFrame) -> DataFrame:
     )
 
 
+def stage_waiting_sales(resolved: DataFrame) -> DataFrame:
+    """Staging sale table from writes that were resolved with ``wait``.
+
+    The columns of ``stage_sales_from_resolved``, and ``staged_batch``, the first batch in which a
+    write of the sale was applied, and ``recovered``: none was applied in its own batch.  The last
+    write wins and the first keeps ``sale_date`` by ``seq``, in whatever order they were applied.
+    """
+    applied = resolved.where(sale_applied())
+    last = [*SALE_LAST, *SALE_IDS]
+    net = applied.groupBy("nk").agg(
+        F.max_by(F.struct(*last), "seq").alias("last"), F.min_by(F.struct("sale_date"), "seq").alias("first"),
+        F.min(F.struct("applied_batch", "seq")).alias("order"),
+        F.every(F.col("applied_batch") > F.col("batch_no")).alias("recovered"))
+    ranked = assign_ids(net.select(
+        "nk", "last.*", "first.sale_date", F.col("order.applied_batch").alias("staged_batch"),
+        F.col("order.seq").alias("_seq"), "recovered"), ["staged_batch", "_seq"])
+    return ranked.drop("_seq")
+
+
 def stage_sales(sales: DataFrame, customers: DataFrame, stores: DataFrame, articles: DataFrame) -> DataFrame:
     """Resolve sale writes to staged masters and upsert them by sale number."""
     return stage_sales_from_resolved(resolve_sale_writes(sales, customers, stores, articles))

@@ -38,7 +38,7 @@ def star_row_counts_by_batch(spark: SparkSession, root: str) -> DataFrame:
     """Rows delivered, staged, quarantined and loaded into the fact, per delivery batch."""
     pipe = Pipeline(spark, root)
     customers, stores, articles = pipe.masters()
-    resolved = pipe.materialise("resolved_sale_writes", pipe.resolved_sales(customers, stores, articles))
+    resolved = pipe.materialise("resolved_sale_writes", lambda: pipe.resolved_sales(customers, stores, articles))
     writes = resolved.select(F.lit("sale_feed").alias("feed"), "seq", "batch_no", stg.sale_applied().alias("applied"))
     for rules in (stg.CUSTOMER_RULES, stg.ARTICLE_RULES, stg.STORE_RULES):
         writes = writes.unionByName(pipe.feed(rules.feed).select(

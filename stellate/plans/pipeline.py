@@ -81,12 +81,15 @@ class Pipeline:
             df = df.where(F.col("batch_no") <= F.lit(self.max_batch))
         return df
 
-    def materialise(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and read it back."""
+    def materialise(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """Write what ``compute`` returns as the next version of ``name`` and read it back.
+
+        ``compute`` is not called if the run has written the table already.
+        """
         if self.run is not None and name in self.run:
             version = self.run[name]
         else:
-            version = self.store.write(df, name)
+            version = self.store.write(compute(), name)
             if self.run is not None:
                 self.run[name] = version
                 self.record(self.run)
@@ -95,13 +98,13 @@ class Pipeline:
 
     # -- staging ---------------------------------------------------------
     def stage_customers(self) -> DataFrame:
-        return self.materialise("stage_customer", stg.stage_customers(self.feed("shopper_feed")))
+        return self.materialise("stage_customer", lambda: stg.stage_customers(self.feed("shopper_feed")))
 
     def stage_articles(self) -> DataFrame:
-        return self.materialise("stage_article", stg.stage_articles(self.feed("product_feed")))
+        return self.materialise("stage_article", lambda: stg.stage_articles(self.feed("product_feed")))
 
     def stage_stores(self) -> DataFrame:
-        return self.materialise("stage_store", stg.stage_stores(self.feed("outlet_feed")))
+        return self.materialise("stage_store", lambda: stg.stage_stores(self.feed("outlet_feed")))
 
     def masters(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return self.stage_customers(), self.stage_stores(), self.stage_articles()
@@ -112,7 +115,7 @@ class Pipeline:
     def stage(self) -> Staging:
         customers, stores, articles = self.masters()
         resolved = self.resolved_sales(customers, stores, articles)
-        sales = self.materialise("stage_sale", stg.stage_sales_from_resolved(resolved))
+        sales = self.materialise("stage_sale", lambda: stg.stage_sales_from_resolved(resolved))
         return Staging(customers, articles, stores, sales)
 
     def stage_with_quarantine(self) -> tuple[Staging, DataFrame]:
@@ -122,16 +125,17 @@ class Pipeline:
         they are written once and read twice.
         """
         customers, stores, articles = self.masters()
-        resolved = self.materialise("resolved_sale_writes", self.resolved_sales(customers, stores, articles))
-        sales = self.materialise("stage_sale", stg.stage_sales_from_resolved(resolved))
-        quarantine = (
+        resolved = self.materialise("resolved_sale_writes", lambda: self.resolved_sales(customers, stores, articles))
+        sales = self.materialise("stage_sale", lambda: stg.stage_sales_from_resolved(resolved))
+        return Staging(customers, articles, stores, sales), self.quarantine(resolved)
+
+    def quarantine(self, resolved: DataFrame) -> DataFrame:
+        """Every rejected row of the four feeds, given the resolved sale writes."""
+        return self.materialise("quarantine", lambda: (
             stg.quarantine_master(self.feed("shopper_feed"), stg.CUSTOMER_RULES)
             .unionByName(stg.quarantine_master(self.feed("product_feed"), stg.ARTICLE_RULES))
             .unionByName(stg.quarantine_master(self.feed("outlet_feed"), stg.STORE_RULES))
-            .unionByName(stg.quarantine_sales(resolved))
-        )
-        quarantine = self.materialise("quarantine", quarantine)
-        return Staging(customers, articles, stores, sales), quarantine
+            .unionByName(stg.quarantine_sales(resolved))))
 
     # -- warehouse -------------------------------------------------------
     def load_dimensions(self, staging: Staging, now: datetime, current: Star | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -142,7 +146,7 @@ class Pipeline:
             (DIM_ARTICLE, wh.load_dim_article, staging.articles, current.dim_article if current else None),
             (DIM_STORE, wh.load_dim_store, staging.stores, current.dim_store if current else None),
         ):
-            dim = self.materialise(spec.name, loader(cur, stage_df, now))
+            dim = self.materialise(spec.name, lambda: loader(cur, stage_df, now))
             checks = wh.dimension_checks(spec, dim)
             raise_if_any(checks["nk_unique"], f"{spec.name} nk unique")
             raise_if_any(checks["not_null"], f"{spec.name} not null")
@@ -152,14 +156,14 @@ class Pipeline:
     def grain(self, staging: Staging, dims: tuple[DataFrame, DataFrame, DataFrame], key_mode: str = "natural") -> DataFrame:
         """Staged sales joined to the dimensions with their grain keys, as a written table."""
         name = "sale_grain" if key_mode == "natural" else f"sale_grain_{key_mode}"
-        return self.materialise(name, wh.sale_grain(staging.sales, *dims, key_mode=key_mode))
+        return self.materialise(name, lambda: wh.sale_grain(staging.sales, *dims, key_mode=key_mode))
 
     def load_fact(
         self, staging: Staging, dims: tuple[DataFrame, DataFrame, DataFrame], now: datetime,
         current: DataFrame | None = None, key_mode: str = "natural",
     ) -> DataFrame:
         grain = self.grain(staging, dims, key_mode)
-        fact = self.materialise("fact_sale", wh.load_fact_from_grain(current, grain, now))
+        fact = self.materialise("fact_sale", lambda: wh.load_fact_from_grain(current, grain, now))
         raise_if_any(check_unique(fact, ["nk"], "fact_sale"), "fact_sale nk unique")
         return fact
 

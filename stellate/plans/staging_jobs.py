@@ -33,7 +33,7 @@ def stage_customers(spark: SparkSession, root: str) -> DataFrame:
     """Staging customer table from every customer master write; rejected writes go to ``quarantine``."""
     pipe = Pipeline(spark, root)
     staged = pipe.stage_customers()
-    pipe.materialise("quarantine", stg.quarantine_master(pipe.feed("shopper_feed"), stg.CUSTOMER_RULES))
+    pipe.materialise("quarantine", lambda: stg.quarantine_master(pipe.feed("shopper_feed"), stg.CUSTOMER_RULES))
     return staged.select("id", "nk_number", "first_name", "last_name", "created_by")
 
 
@@ -41,7 +41,7 @@ def stage_articles(spark: SparkSession, root: str) -> DataFrame:
     """Staging article table; a later NULL description overwrites text.  Rejected writes go to ``quarantine``."""
     pipe = Pipeline(spark, root)
     staged = pipe.stage_articles()
-    pipe.materialise("quarantine", stg.quarantine_master(pipe.feed("product_feed"), stg.ARTICLE_RULES))
+    pipe.materialise("quarantine", lambda: stg.quarantine_master(pipe.feed("product_feed"), stg.ARTICLE_RULES))
     return staged.select("id", "nk_number", "name", "description", "created_by")
 
 
@@ -49,7 +49,7 @@ def stage_stores(spark: SparkSession, root: str) -> DataFrame:
     """Staging store table; colliding names are reported, not dropped."""
     pipe = Pipeline(spark, root)
     staged = pipe.stage_stores()
-    pipe.materialise("stage_store_name_collisions", store_name_report(staged))
+    pipe.materialise("stage_store_name_collisions", lambda: store_name_report(staged))
     return staged.select("id", "nk_number", "name", "created_by")
 
 
@@ -78,7 +78,7 @@ def stage_sales_through_batch(spark: SparkSession, root: str, batch: int | None
     customers, stores, articles = now.masters()
     todays = now.feed("sale_feed").where(F.col("batch_no") == F.lit(batch))
     resolved = stg.resolve_sale_writes(todays, customers, stores, articles)
-    staged = now.materialise("stage_sale", stg.stage_sales_increment(before.sales, resolved))
+    staged = now.materialise("stage_sale", lambda: stg.stage_sales_increment(before.sales, resolved))
     return staged.select(*STAGE_SALE_COLUMNS)
 
 

@@ -4,7 +4,8 @@ the generated calendar and time-of-day dimensions."""
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def _one_dimension(spark: SparkSession, root: str, which: str, now: datetime) ->
         "article": (DIM_ARTICLE, wh.load_dim_article),
         "store": (DIM_STORE, wh.load_dim_store),
     }[which]
-    dim = pipe.materialise(spec.name, loader(None, staged, now))
+    dim = pipe.materialise(spec.name, lambda: loader(None, staged, now))
     checks = wh.dimension_checks(spec, dim)
     raise_if_any(checks["nk_unique"], f"{spec.name} nk unique")
     raise_if_any(checks["not_null"], f"{spec.name} not null")
@@ -41,7 +42,7 @@ def _one_dimension(spark: SparkSession, root: str, which: str, now: datetime) ->
     # as a table of their own, not enforced.
     for rule, violations in checks.items():
         if rule.startswith("unique_"):
-            pipe.materialise(f"{spec.name}_{rule}_violations", violations)
+            pipe.materialise(f"{spec.name}_{rule}_violations", lambda: violations)
     pipe.store.publish(spec.name, {spec.name: pipe.written[spec.name]})
     return pipe, dim.select(*spec.names)
 
@@ -69,16 +70,16 @@ def fact_from_feeds(spark: SparkSession, root: str, now: datetime = LOAD_CLOCK,
     staging = pipe.stage()
     dims = pipe.load_dimensions(staging, now)
     # Sales without a date cannot be keyed; they are reported, not loaded.
-    pipe.materialise("fact_sale_null_dates", wh.null_date_sales(staging.sales))
+    pipe.materialise("fact_sale_null_dates", lambda: wh.null_date_sales(staging.sales))
     fact = pipe.load_fact(staging, dims, now, key_mode=key_mode)
     return pipe, staging, fact
 
 
 def load_fact_sale(spark: SparkSession, root: str, now: datetime = LOAD_CLOCK) -> DataFrame:
     """Sale fact from staging and the three dimensions, matched by natural key."""
-    pipe, staging, fact = fact_from_feeds(spark, root, now)
-    grain = pipe.grain(staging, pipe_dims(pipe))
-    pipe.materialise("fact_sale_key_collisions", wh.fact_key_collisions(grain))
+    pipe, _, fact = fact_from_feeds(spark, root, now)
+    grain = pipe.store.read("sale_grain", pipe.written["sale_grain"])
+    pipe.materialise("fact_sale_key_collisions", lambda: wh.fact_key_collisions(grain))
     pipe.store.publish("fact_sale", {"fact_sale": pipe.written["fact_sale"]})
     return fact.select(*FACT_OUT)
 
@@ -121,20 +122,20 @@ class NightlyJob:
 
     A night upserts onto the star that the last one published.  Each step
     writes a complete table version and records it for its run, which is named
-    by its clock and feeds; the same run started again continues after the last
-    recorded version, any other run begins anew.  Tables are published together
-    at the end, after every check passed.
+    by its clock, feeds and last delivery batch; the same run started again continues after
+    the last recorded version, any other run begins anew.  Tables are published together
+    at the end, after every check passed.  ``max_batch`` leaves out what was delivered later.
     """
 
     RUN = "nightly_run"
     STEPS = ("stage_customer", "stage_article", "stage_store", "stage_sale", "quarantine",
              "dim_customer", "dim_article", "dim_store", "fact_sale", "publish")
 
-    def __init__(self, spark: SparkSession, feeds_root: str, store: TableStore, now: datetime):
-        self.spark, self.feeds_root, self.store, self.now = spark, feeds_root, store, now
+    def __init__(self, spark: SparkSession, feeds_root: str, store: TableStore, now: datetime, max_batch: int | None = None):
+        self.spark, self.feeds_root, self.store, self.now, self.max_batch = spark, feeds_root, store, now, max_batch
 
     def run(self, stop_after: str | None = None) -> DataFrame | None:
-        name = {"_clock": self.now.isoformat(), "_feeds": self.feeds_root}
+        name = {"_clock": self.now.isoformat(), "_feeds": self.feeds_root, "_batch": self.max_batch}
         last = self.store.published(self.RUN) or {}
         unfinished = not last.get("_finished") and all(last.get(k) == v for k, v in name.items())
 
@@ -142,7 +143,8 @@ class NightlyJob:
             self.store.publish(self.RUN, {**name, "_versions": versions, "_finished": finished})
 
         pipe = Pipeline(
-            self.spark, self.feeds_root, store=self.store, run=last["_versions"] if unfinished and last else {}, record=record)
+            self.spark, self.feeds_root, store=self.store, max_batch=self.max_batch,
+            run=last["_versions"] if unfinished and last else {}, record=record)
         current = pipe.published_star()
         steps = iter(self.STEPS)
 
@@ -169,7 +171,7 @@ class NightlyJob:
             (DIM_STORE, wh.load_dim_store, stores),
         ):
             before = getattr(current, spec.name) if current else None
-            dim = pipe.materialise(spec.name, loader(before, staged, self.now))
+            dim = pipe.materialise(spec.name, lambda: loader(before, staged, self.now))
             checks = wh.dimension_checks(spec, dim)
             raise_if_any(checks["nk_unique"], f"{spec.name} nk unique")
             raise_if_any(checks["not_null"], f"{spec.name} not null")
@@ -192,6 +194,28 @@ def nightly_warehouse_load(spark: SparkSession, root: str, now: datetime = LOAD_
     return fact.select(*FACT_OUT)
 
 
+# The nights of a load in three parts: the highest delivery batch and the clock of each.
+NIGHTS = (
+    (914, datetime(2005, 12, 31, 23, 59, tzinfo=timezone.utc)),
+    (2010, datetime(2008, 12, 31, 23, 59, tzinfo=timezone.utc)),
+    (None, LOAD_CLOCK),
+)
+
+
+def nightly_load_successive_nights(
+    spark: SparkSession, root: str, nights: Sequence[tuple[int | None, datetime]] = NIGHTS,
+) -> DataFrame:
+    """The nightly job run night after night on one warehouse; returns the fact after the last night.
+
+    Each night stages what has been delivered up to its batch and upserts it onto the star
+    that the night before published, so ids stay and nothing is deleted.
+    """
+    store = TableStore(spark, run_folder(spark, "nightly"))
+    for batch, now in nights:
+        fact = NightlyJob(spark, root, store, now, batch).run()
+    return fact.select(*FACT_OUT)
+
+
 def resume_nightly_load(spark: SparkSession, root: str, now: datetime = LOAD_CLOCK, stop_after: str = "dim_article") -> DataFrame:
     """The nightly job stopped after ``stop_after`` and then restarted."""
     store = TableStore(spark, run_folder(spark, "nightly"))
@@ -285,7 +309,7 @@ def dimension_change_summary(spark: SparkSession, root: str, batch: int | None =
         ("article", DIM_ARTICLE, wh.load_dim_article, articles, old[1], ["name", "description"]),
         ("store", DIM_STORE, wh.load_dim_store, stores, old[2], ["name"]),
     ):
-        new = after_pipe.materialise(spec.name, loader(prev, staged, now))
+        new = after_pipe.materialise(spec.name, lambda: loader(prev, staged, now))
         staged_keys = staged.select(F.col("nk_number").alias("nk"), F.lit(True).alias("_staged"))
         j = new.alias("n").join(prev.alias("o"), "nk", "left").join(staged_keys, "nk", "left")
         differs = F.lit(False)

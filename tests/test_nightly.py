@@ -6,6 +6,8 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
+from stellate.plans import warehouse_jobs
+from stellate.plans.pipeline import Pipeline
 from stellate.plans.warehouse_jobs import NightlyJob
 from stellate.session import run_folder
 from stellate.sources.versions import TableStore
@@ -37,3 +39,36 @@ def test_second_night_updates_the_first(spark, small):
     for key, row in two.items():
         assert row.id == one[key].id and row.value == 2 * one[key].value
         assert row.created_at - one[key].created_at == timedelta(days=1)
+
+
+def test_nights_add_up_to_separate_loads(spark, small):
+    """A fact key has the values and the clock of the last night that produced it."""
+    nights = [(900, NIGHT), (1500, NIGHT + timedelta(days=1)), (None, NIGHT + timedelta(days=2))]
+    expected = {}
+    for batch, now in nights:
+        pipe = Pipeline(spark, small, max_batch=batch)
+        staging = pipe.stage()
+        fact = pipe.load_fact(staging, pipe.load_dimensions(staging, now), now)
+        expected |= {r.nk: r for r in fact.select(*warehouse_jobs.FACT_OUT).collect()}
+    found = warehouse_jobs.nightly_load_successive_nights(spark, small, nights)
+    assert {r.nk: r for r in found.collect()} == expected
+    again = warehouse_jobs.nightly_load_successive_nights(spark, small, [*nights, nights[-1]])
+    assert {r.nk: r for r in again.collect()} == expected
+
+
+def test_a_restart_repeats_no_finished_step(spark, small, monkeypatch):
+    """Every step is computed once, wherever the first attempt stopped."""
+    computed = []
+    write = TableStore.write
+    monkeypatch.setattr(TableStore, "write", lambda store, df, name, version=None: computed.append(name) or write(store, df, name, version))
+    whole = None
+    for stop in (None, *NightlyJob.STEPS[:-1]):
+        store = TableStore(spark, run_folder(spark, "nights"))
+        computed.clear()
+        if stop:
+            assert NightlyJob(spark, small, store, NIGHT).run(stop_after=stop) is None
+            assert store.published("star") is None
+        rows = {r.nk: r for r in NightlyJob(spark, small, store, NIGHT).run().collect()}
+        assert len(computed) == len(set(computed)) and set(NightlyJob.STEPS[:-1]) <= set(computed)
+        whole = whole or rows
+        assert rows == whole
