@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stellate.functions.keys import date_key, time_key
+from stellate.functions.keys import composite_key, date_key, time_key
 from stellate.operators.skew import lookup_joins
 from stellate.operators.staging import MasterRules, sale_applied
 
@@ -80,3 +80,24 @@ def sale_states(resolved: DataFrame) -> DataFrame:
     return states.select(
         "nk", "from_batch", "until_batch", *[f"last.{c}" for c in last if c not in ("seq", "price")], F.col("last.price").alias("value"),
         date_key("first.sale_date").alias("id_dim_date"), time_key("first.sale_date").alias("id_dim_time"), "staged")
+
+
+def fact_changes(states: DataFrame) -> DataFrame:
+    """What each delivery batch changed in the sale fact, from a written table of ``sale_states``.
+
+    A key of the fact can only change after a batch that begins or ends a state with this key.  At each such
+    batch, the sale staged last holds the key.  Columns: ``batch_no``, ``nk``, ``change`` (inserted, updated or
+    deleted), and amount and value before and after.
+    """
+    key = composite_key("id_customer", "id_article", "id_store", "id_dim_date", F.lpad(F.col("id_dim_time").cast("string"), 4, "0"))
+    keyed = states.where(F.col("id_dim_date").isNotNull()).select(
+        key.alias("_nk"), "from_batch", "until_batch", "staged", F.struct("amount", "value").alias("held"))
+    events = keyed.select(F.col("_nk").alias("nk"), F.explode(F.array("from_batch", "until_batch")).alias("batch_no")).where("batch_no IS NOT NULL")
+    active = (F.col("_nk") == F.col("nk")) & (F.col("from_batch") <= F.col("batch_no")) & F.coalesce(
+        F.col("batch_no") < F.col("until_batch"), F.lit(True))
+    facts = events.distinct().join(keyed, active, "left").groupBy("nk", "batch_no").agg(F.max_by("held", "staged").alias("new"))
+    facts = facts.withColumn("old", F.lag("new").over(Window.partitionBy("nk").orderBy("batch_no")))
+    change = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "deleted").otherwise("updated")
+    return facts.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "batch_no", "nk", change.alias("change"), F.col("old.amount").alias("old_amount"), F.col("old.value").alias("old_value"),
+        F.col("new.amount").alias("new_amount"), F.col("new.value").alias("new_value"))

@@ -169,21 +169,6 @@ def net_effect(
     return grouped.select(*cols)
 
 
-def upsert_batches(
-    target: DataFrame,
-    writes: DataFrame,
-    key: Sequence[str] | str,
-    update_cols: Sequence[str],
-    seq: str,
-    insert_only: Sequence[str] = (),
-) -> DataFrame:
-    """Apply a batch of successive writes (several per key) onto ``target``:
-    the net effect of the writes (``net_effect``), then one ``upsert``.
-    """
-    net = net_effect(writes, key, seq, list(update_cols), list(insert_only), order_cols=[])
-    return upsert(target, net, key, update_cols, source_unique=True)
-
-
 def apply_defaults(
     df: DataFrame,
     columns: Sequence[tuple[str, T.DataType, object]],

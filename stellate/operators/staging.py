@@ -210,13 +210,13 @@ def stage_sales(sales: DataFrame, customers: DataFrame, stores: DataFrame, artic
     return stage_sales_from_resolved(resolve_sale_writes(sales, customers, stores, articles))
 
 
-def stage_sales_increment(staged: DataFrame, resolved_batch: DataFrame) -> DataFrame:
-    """Load one batch of resolved sale writes onto the earlier staging state.
+def stage_sales_increment(staged: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Load the sales that a batch writes onto the earlier staging state.
 
-    Matched sales take the batch's last write for numbers and measures and
-    keep their id and ``sale_date``; new sales get ids above the maximum.
+    ``resolved`` has all their resolved writes so far.  Sales that are staged keep their
+    id; new ones get ids above the maximum.
     """
-    applied = resolved_batch.where(sale_applied())
+    applied = resolved.where(sale_applied())
     net = net_effect(
         applied, "nk", "seq", [*SALE_LAST, *SALE_IDS], ["sale_date"], order_cols=["batch_no"]
     )
@@ -225,7 +225,7 @@ def stage_sales_increment(staged: DataFrame, resolved_batch: DataFrame) -> DataF
         F.col("_first_batch_no").alias("first_batch"), "_first_seq",
     )
     return upsert(
-        staged, source, "nk", [*SALE_LAST, *SALE_IDS],
+        staged, source, "nk", [*SALE_LAST, *SALE_IDS, "sale_date"],
         order_by=["first_batch", "_first_seq"], source_unique=True,
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stellate.functions.keys import date_key, fact_key, time_key
@@ -77,6 +77,12 @@ def dimension_checks(spec: TableSpec, dim: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
+def key_parts() -> dict[str, Column]:
+    """What a staged sale's fact key is made of."""
+    ids = {name: F.col(f"id_{name}") for name in ("customer", "article", "store")}
+    return {**ids, "day": date_key("sale_date"), "minute": time_key("sale_date")}
+
+
 def sale_grain(
     sales: DataFrame,
     dim_customer: DataFrame,

@@ -64,6 +64,16 @@ def restated_months(spark: SparkSession, root: str) -> DataFrame:
         (total("final") - total("closed")).alias("restated"))
 
 
+def fact_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """What each delivery batch changed in the sale fact, for copies that follow it.
+
+    Applied in the order of the batches to an empty table, the changes give the fact.
+    """
+    pipe = Pipeline(spark, root)
+    states = pipe.materialise("sale_state", lambda: _sale_states(pipe))
+    return pipe.materialise("fact_change", lambda: history.fact_changes(states))
+
+
 def recover_quarantined_sales(spark: SparkSession, root: str) -> DataFrame:
     """Staged sales, where a write waits until its customer, store and article are staged.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stellate.operators import staging as stg
 from stellate.operators import warehouse as wh
 from stellate.operators.constraints import check_unique, raise_if_any
-from stellate.session import run_folder
+from stellate.session import cut_plan, run_folder
 from stellate.sources.feeds import read_feed
 from stellate.sources.versions import TableStore
 from stellate.specs import DIM_ARTICLE, DIM_CUSTOMER, DIM_STORE
@@ -118,6 +118,51 @@ class Pipeline:
         sales = self.materialise("stage_sale", lambda: stg.stage_sales_from_resolved(resolved))
         return Staging(customers, articles, stores, sales)
 
+    # -- one delivery batch ----------------------------------------------
+    def _named(self, feed: str, key: str) -> DataFrame:
+        """The keys that the last batch writes."""
+        return self.feed(feed).where(F.col("batch_no") == self.max_batch).select(key).distinct()
+
+    def _writes(self, feed: str, key: str) -> DataFrame:
+        """All writes so far of these keys; the earlier ones decide which write is the last."""
+        return self.feed(feed).join(self._named(feed, key), key, "left_semi")
+
+    def stage_batch(self, before: Staging) -> Staging:
+        """Staging after batch ``max_batch``, from staging after the batches before it.
+
+        Only keys that the batch writes are worked out anew.  The result equals ``stage``.
+        """
+        def master(name: str, table: DataFrame, rules: stg.MasterRules) -> DataFrame:
+            return self.materialise(name, lambda: stg.stage_master_increment(table, self._writes(rules.feed, "nk_number"), rules))
+
+        customers = master("stage_customer", before.customers, stg.CUSTOMER_RULES)
+        articles = master("stage_article", before.articles, stg.ARTICLE_RULES)
+        stores = master("stage_store", before.stores, stg.STORE_RULES)
+        if before.sales is None:
+            return Staging(customers, articles, stores)
+        sales = self.materialise("stage_sale", lambda: stg.stage_sales_increment(
+            before.sales, stg.resolve_sale_writes(self._writes("sale_feed", "nk"), customers, stores, articles)))
+        return Staging(customers, articles, stores, sales)
+
+    def changed(self, before: Staging, after: Staging) -> Staging:
+        """The staged rows of ``after`` that can change the star once batch ``max_batch`` is staged.
+
+        These are the customers, articles and stores that the batch writes, and all sales whose fact key
+        a sale of the batch has now or had before: one of them may hold the key from now on.
+        """
+        customers, articles, stores = (
+            table.join(self._named(rules.feed, "nk_number"), "nk_number", "left_semi")
+            for table, rules in (
+                (after.customers, stg.CUSTOMER_RULES), (after.articles, stg.ARTICLE_RULES), (after.stores, stg.STORE_RULES)))
+        if after.sales is None:
+            return Staging(customers, articles, stores)
+        named = self._named("sale_feed", "nk")
+        parts = wh.key_parts()
+        sales = before.sales.unionByName(after.sales).join(named, "nk", "left_semi")
+        keys = cut_plan(sales.select(*[part.alias(f"_{name}") for name, part in parts.items()]).distinct(), "keys")
+        sales = after.sales.join(keys, [part == F.col(f"_{name}") for name, part in parts.items()], "left_semi")
+        return Staging(customers, articles, stores, sales)
+
     def stage_with_quarantine(self) -> tuple[Staging, DataFrame]:
         """Staging plus the quarantine table of every rejected feed row.
 

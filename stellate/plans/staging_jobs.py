@@ -75,11 +75,7 @@ def stage_sales_through_batch(spark: SparkSession, root: str, batch: int | None
     earlier = Pipeline(spark, root, max_batch=batch - 1)
     before = earlier.stage()
     now = Pipeline(spark, root, store=earlier.store, max_batch=batch)
-    customers, stores, articles = now.masters()
-    todays = now.feed("sale_feed").where(F.col("batch_no") == F.lit(batch))
-    resolved = stg.resolve_sale_writes(todays, customers, stores, articles)
-    staged = now.materialise("stage_sale", lambda: stg.stage_sales_increment(before.sales, resolved))
-    return staged.select(*STAGE_SALE_COLUMNS)
+    return now.stage_batch(before).sales.select(*STAGE_SALE_COLUMNS)
 
 
 def quarantine_feed_rows(spark: SparkSession, root: str) -> DataFrame:

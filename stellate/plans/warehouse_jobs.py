@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stellate.functions import calendar as cal
-from stellate.functions.keys import date_key, local_date, time_key
+from stellate.functions.keys import date_key, fact_key, local_date, time_key
 from stellate.operators import warehouse as wh
 from stellate.operators.constraints import raise_if_any
 from stellate.plans.pipeline import LOAD_CLOCK, STAR, Pipeline, Staging, Star
@@ -252,43 +252,40 @@ def reload_star_next_day(
     return out
 
 
-def star_through_batches(spark: SparkSession, root: str, batch: int, now: datetime, store: TableStore) -> tuple[Star, Star, Staging, Staging]:
-    """The star after batch ``batch - 1`` (full load) and after ``batch``
-    (dimensions then the fact upserted onto it)."""
-    before_pipe = Pipeline(spark, root, store=store, max_batch=batch - 1)
-    before_staging = before_pipe.stage()
-    before = before_pipe.load_star(before_staging, now, manifest="star")
-    after_pipe = Pipeline(spark, root, store=store, max_batch=batch)
-    after_staging = after_pipe.stage()
-    after = after_pipe.load_star(after_staging, now, current=before, manifest="star")
-    return before, after, before_staging, after_staging
-
-
 def incremental_star_load(spark: SparkSession, root: str, batch: int | None = None, now: datetime = LOAD_CLOCK) -> DataFrame:
-    """Bring the star from the state after batch B-1 to batch B."""
+    """The fact after the star was brought from the state after batch B-1 to batch B.
+
+    Earlier batches are staged once; only what batch B changed is loaded onto the star.
+    """
     if batch is None:
         batch = middle_batch(src.read_feed(spark, root, "sale_feed"))
-    store = TableStore(spark, run_folder(spark, "incremental"))
-    _, after, _, _ = star_through_batches(spark, root, batch, now, store)
-    return after.fact_sale.select(*FACT_COLUMNS)
+    earlier = Pipeline(spark, root, max_batch=batch - 1)
+    before = earlier.stage()
+    star = earlier.load_star(before, now)
+    pipe = Pipeline(spark, root, store=earlier.store, max_batch=batch)
+    after = pipe.stage_batch(before)
+    return pipe.load_star(pipe.changed(before, after), now, current=star).fact_sale.select(*FACT_COLUMNS)
+
 
+def stale_fact_rows(spark: SparkSession, root: str, batch: int | None = None) -> DataFrame:
+    """Old fact keys no longer produced because their sale moved.
 
-def stale_fact_rows(spark: SparkSession, root: str, batch: int | None = None, now: datetime = LOAD_CLOCK) -> DataFrame:
-    """Old fact keys no longer produced because their sale moved."""
+    Such a key has lost all its sales, so only the keys of sales that the batch writes are looked at.
+    """
     if batch is None:
         batch = middle_batch(src.read_feed(spark, root, "sale_feed"))
-    store = TableStore(spark, run_folder(spark, "stale"))
-    old_pipe = Pipeline(spark, root, store=store, max_batch=batch - 1)
-    old_staging = old_pipe.stage()
-    old_grain = wh.sale_grain(old_staging.sales, *old_pipe.load_dimensions(old_staging, now))
-    new_pipe = Pipeline(spark, root, store=store, max_batch=batch)
-    new_staging = new_pipe.stage()
-    new_grain = wh.sale_grain(new_staging.sales, *new_pipe.load_dimensions(new_staging, now))
-    old_keys = old_grain.groupBy("nk").agg(F.max_by("_sale_nk", "_sale_id").alias("sale_nk"))
-    new_keys = new_grain.select("nk").distinct()
-    gone = old_keys.join(new_keys, "nk", "left_anti")
-    moved = new_grain.select(F.col("_sale_nk").alias("sale_nk"), F.col("nk").alias("new_nk"))
-    return gone.join(moved, "sale_nk").where(F.col("new_nk") != F.col("nk")).select("nk", "sale_nk", "new_nk")
+    earlier = Pipeline(spark, root, max_batch=batch - 1)
+    before = earlier.stage()
+    after = Pipeline(spark, root, store=earlier.store, max_batch=batch).stage_batch(before)
+
+    def keyed(sales: DataFrame) -> DataFrame:  # dimension ids equal staging ids
+        return sales.select("id", F.col("nk").alias("sale_nk"), fact_key("id_customer", "id_article", "id_store", "sale_date").alias("nk"))
+
+    written = src.read_feed(spark, root, "sale_feed").where(F.col("batch_no") == batch).select("nk").distinct()
+    old = keyed(before.sales.join(written, "nk", "left_semi")).groupBy("nk").agg(F.max_by("sale_nk", "id").alias("sale_nk"))
+    new = keyed(after.sales)
+    moved = new.select("sale_nk", F.col("nk").alias("new_nk"))
+    return old.join(new, "nk", "left_anti").join(moved, "sale_nk").where("new_nk != nk").select("nk", "sale_nk", "new_nk")
 
 
 def dimension_change_summary(spark: SparkSession, root: str, batch: int | None = None, now: datetime = LOAD_CLOCK) -> DataFrame:
@@ -302,14 +299,15 @@ def dimension_change_summary(spark: SparkSession, root: str, batch: int | None =
     customers, stores, articles = before_pipe.masters()
     old = before_pipe.load_dimensions(Staging(customers, articles, stores), now)
     after_pipe = Pipeline(spark, root, store=store, max_batch=batch)
-    customers, stores, articles = after_pipe.masters()
+    before = Staging(customers, articles, stores)
+    after = after_pipe.stage_batch(before)
+    new_dims = after_pipe.load_dimensions(after_pipe.changed(before, after), now, Star(*old, None))
     parts = []
-    for name, spec, loader, staged, prev, copied in (
-        ("customer", DIM_CUSTOMER, wh.load_dim_customer, customers, old[0], ["first_name", "last_name"]),
-        ("article", DIM_ARTICLE, wh.load_dim_article, articles, old[1], ["name", "description"]),
-        ("store", DIM_STORE, wh.load_dim_store, stores, old[2], ["name"]),
+    for name, staged, prev, new, copied in (
+        ("customer", after.customers, old[0], new_dims[0], ["first_name", "last_name"]),
+        ("article", after.articles, old[1], new_dims[1], ["name", "description"]),
+        ("store", after.stores, old[2], new_dims[2], ["name"]),
     ):
-        new = after_pipe.materialise(spec.name, lambda: loader(prev, staged, now))
         staged_keys = staged.select(F.col("nk_number").alias("nk"), F.lit(True).alias("_staged"))
         j = new.alias("n").join(prev.alias("o"), "nk", "left").join(staged_keys, "nk", "left")
         differs = F.lit(False)

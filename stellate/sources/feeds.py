@@ -72,7 +72,9 @@ def import_tables(
         df = read_table(spark, path, declared.get(name))
         count = df.count()
         if ok:
-            df.createOrReplaceTempView(prefix + name)
+            named_view(df, prefix + name)
+        else:  # nor may a view of an earlier import stay
+            spark.catalog.dropTempView(prefix + name)
         rows.append((name, prefix + name, count, ok))
     out = T.StructType([
         T.StructField("table_name", T.StringType()),
