@@ -197,8 +197,44 @@ def step_run_levels(spark: SparkSession, root: str) -> DataFrame:
     """Run level of each link; links on or after a cycle have none."""
     t = _tables(spark, root)
     edges = cut_plan(graph.direct_edges(t["step_edge"], t["flow_link"]))
-    reach = graph.reachable_pairs(edges)
-    return graph.run_levels(t["flow_link"], edges, reach)
+    return graph.run_levels(t["flow_link"], edges)
+
+
+def rewire_steps(spark: SparkSession, root: str, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """The pairs of links whose order changes when step dependencies are removed and added.
+
+    Both tables have ``id_dag``, ``parent`` and ``child``; a dependency in both is there afterwards.  The
+    closure is brought up to date from the pairs that change and published as a new version.
+    """
+    t = _tables(spark, root)
+    before = cut_plan(graph.direct_edges(t["step_edge"], t["flow_link"]))
+    after = cut_plan(before.join(removed, ["parent", "child"], "left_anti").unionByName(added).distinct())
+    store = TableStore(spark, run_folder(spark, "catalog"))
+    reach = store.read("step_reach", store.write(graph.reachable_pairs(before), "step_reach"))
+    changes = cut_plan(graph.rewired_pairs(reach, before, after))
+    updated = reach.join(changes, ["parent", "child"], "left_anti").unionByName(
+        changes.where("depth_after IS NOT NULL").select("id_dag", "parent", "child", F.col("depth_after").alias("depth")))
+    store.publish("closure", {"step_reach": store.write(updated, "step_reach")})
+    return changes.where("parent != child")
+
+
+def circular_groups(spark: SparkSession, root: str, added: DataFrame | None = None) -> DataFrame:
+    """Groups of steps that wait for one another, and how many other steps each blocks.
+
+    ``added`` holds dependencies (``id_dag``, ``parent``, ``child``) to be tried out beside those of the catalog.
+    """
+    t = _tables(spark, root)
+    edges = graph.direct_edges(t["step_edge"], t["flow_link"])
+    edges = cut_plan(edges if added is None else edges.unionByName(added).distinct())
+    members = graph.cyclic_groups(edges)
+    reached = graph.reached_from(members.select(F.col("first_link").alias("source"), "link_id"), edges)
+    reached = reached.groupBy(F.col("source").alias("first_link")).agg(F.count(F.lit(1)).alias("_reached"))
+    named = members.join(t["flow_link"].select(F.col("id").alias("link_id"), "id_dag", F.col("id_task").alias("_task")), "link_id").join(
+        t["flow_step"].select(F.col("id").alias("_task"), "name"), "_task", "left")
+    groups = named.groupBy("id_dag", "first_link").agg(F.sort_array(F.collect_list(F.struct("link_id", "name"))).alias("_steps"))
+    return groups.join(reached, "first_link").select(
+        "id_dag", "first_link", F.col("_steps.link_id").alias("links"), F.col("_steps.name").alias("steps"),
+        (F.col("_reached") - F.size("_steps")).alias("blocked"))
 
 
 def flow_connected_parts(spark: SparkSession, root: str) -> DataFrame:

@@ -3,9 +3,11 @@ including a cycle, a chain and links with no edges."""
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict, deque
 
 from stellate.operators import graph
+from stellate.session import cut_plan
 
 # (link id, job id)
 LINKS = [(1, 1), (2, 1), (3, 1), (4, 1), (5, 1), (6, 2), (7, 2), (8, 2), (9, 2), (10, 3), (11, None)]
@@ -80,7 +82,7 @@ def test_reachable_pairs_long_chain(spark):
 def test_run_levels(spark):
     links, closure = frames(spark)
     edges = graph.direct_edges(closure, links)
-    out = {r.link_id: (r.level, r.predecessors, r.in_cycle) for r in graph.run_levels(links, edges, graph.reachable_pairs(edges)).collect()}
+    out = {r.link_id: (r.level, r.predecessors, r.in_cycle) for r in graph.run_levels(links, edges).collect()}
     assert out[1] == (0, 0, False)
     assert out[4] == (2, 2, False)
     assert out[5] == (3, 1, False)
@@ -137,7 +139,7 @@ def test_run_levels_long_chain(spark):
     link_ids = sorted({v for e in edge_set for v in e} | {99})
     links = spark.createDataFrame([(v, 4) for v in link_ids], "id bigint, id_dag bigint")
     edges = spark.createDataFrame([(4, p, c) for p, c in sorted(edge_set)], "id_dag bigint, parent bigint, child bigint")
-    out = {r.link_id: (r.level, r.predecessors, r.in_cycle) for r in graph.run_levels(links, edges, graph.reachable_pairs(edges)).collect()}
+    out = {r.link_id: (r.level, r.predecessors, r.in_cycle) for r in graph.run_levels(links, edges).collect()}
     # Plain-Python levels: repeat relaxing until nothing changes.
     preds = defaultdict(set)
     for p, c in edge_set:
@@ -153,3 +155,34 @@ def test_run_levels_long_chain(spark):
     want = {v: (level.get(v), len(preds[v]), v in (70, 71)) for v in link_ids}
     assert want[45] == (45, 1, False)
     assert out == want
+
+
+def random_edges(seed: int, n: int, count: int) -> set:
+    rng = random.Random(seed)
+    return {(rng.randrange(n), rng.randrange(n)) for _ in range(count)}
+
+
+def edge_frame(spark, edge_set):
+    return spark.createDataFrame([(1, p, c) for p, c in sorted(edge_set)], "id_dag bigint, parent bigint, child bigint")
+
+
+def test_cyclic_groups(spark):
+    """Random edges, and a chain of circles that share no link."""
+    chain = {(i, i + 1) for i in range(30)} | {(i + 1, i) for i in range(0, 30, 3)} | {(25, 21)}
+    for edge_set in (random_edges(1, 40, 45), random_edges(2, 60, 75), chain, {(1, 2), (2, 3), (4, 4)}):
+        reach = brute_reach({v: 1 for e in edge_set for v in e}, edge_set)
+        want = {a: min(b for a2, b in reach if a2 == a and (b, a) in reach) for a, b in reach if a != b and (b, a) in reach}
+        found = graph.cyclic_groups(edge_frame(spark, edge_set)).collect()
+        assert {r.link_id: r.first_link for r in found} == want and len(found) == len(want)
+
+
+def test_rewired_pairs_equal_a_new_closure(spark):
+    for seed in (3, 4):
+        before = random_edges(seed, 40, 60) | {(i, i + 1) for i in range(40, 60)}
+        after = {e for e in before if hash(e) % 5} | random_edges(seed + 10, 60, 6)
+        links = {v: 1 for v in range(61)}
+        old, new = brute_reach(links, before), brute_reach(links, after)
+        frame = edge_frame(spark, before)
+        found = graph.rewired_pairs(cut_plan(graph.reachable_pairs(frame)), frame, edge_frame(spark, after)).collect()
+        want = {(a, b): (old.get((a, b)), new.get((a, b))) for a, b in {*old, *new} if old.get((a, b)) != new.get((a, b))}
+        assert {(r.parent, r.child): (r.depth_before, r.depth_after) for r in found} == want and len(found) == len(want)
