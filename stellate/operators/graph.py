@@ -144,14 +144,12 @@ def cyclic_groups(edges: DataFrame) -> DataFrame:
 
 def reached_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """Every ``(source, link_id)`` with a path from one of the source's own links in ``sources``; these count as reached."""
-    seen = newest = cut_plan(sources.select("source", "link_id").distinct())
-    rounds = [newest]
-    while not newest.isEmpty():
-        step = newest.join(edges.select(F.col("parent").alias("link_id"), "child"), "link_id").select("source", F.col("child").alias("link_id"))
-        newest = cut_plan(step.distinct().join(seen, ["source", "link_id"], "left_anti"))
-        rounds.append(newest)
-        seen = _union(rounds)
-    return seen
+    seen = cut_plan(sources.select("source", "link_id", F.lit(True).alias("new")).distinct())
+    while not seen.where("new").isEmpty():
+        step = seen.where("new").join(edges.select(F.col("parent").alias("link_id"), "child"), "link_id")
+        both = seen.withColumn("new", F.lit(False)).unionByName(step.select("source", F.col("child").alias("link_id"), "new"))
+        seen = cut_plan(both.groupBy("source", "link_id").agg(F.every("new").alias("new")))
+    return seen.drop("new")
 
 
 def run_levels(links: DataFrame, edges: DataFrame) -> DataFrame:
