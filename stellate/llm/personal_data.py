@@ -46,14 +46,16 @@ _SPACE = r"(?<!\s)\s++"
 _OPEN, _CLOSE = rf"(?:{_SPACE})?[\[({{<]\s*+", r"\s*+[\])}>]\s*+"
 _DOT = rf"(?:{_OPEN}(?:dot|\.){_CLOSE}|{_SPACE}dot\s++)"
 _DISGUISE = re.compile(
-    rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}|{_SPACE}at\s++(?=[a-z0-9-]++(?:(?:{_DOT}|\.)[a-z0-9-]++)*{_DOT}(?:{'|'.join(ENDINGS.split())})\b))"
-    rf"|(?P<dot>{_DOT})"
+    # "[at]" and "[dot]" with any white space around them, then " at " and " dot ".
+    rf"(?:{_SPACE}|(?=[\[({{<]))(?:[\[({{<]\s*+(?:(?P<at>at|@)|(?P<dot>dot|\.)){_CLOSE}|(?<=\s)(?:"
+    rf"(?P<bare_at>at)\s++(?=[a-z0-9-]++(?:(?:{_DOT}|\.)[a-z0-9-]++)*{_DOT}(?:{'|'.join(ENDINGS.split())})\b)"
+    r"|(?P<bare_dot>dot)\s++))"
     rf"|(?P<digit>\b(?:{_SPELLED})\b)"
     rf"|(?P<gap>(?<=[a-z])[ -](?=(?:{_SPELLED})\b))"
     r"|(?P<plus>\bplus\s++(?=[0-9]|(?:" + _SPELLED + r")\b))"
     r"|(?P<zero>(?<=[0-9])o(?=[0-9]))|(?P<one>(?<=[0-9])[il](?=[0-9]))"
     r"|(?P<hidden>[​-‍⁠﻿­])", re.IGNORECASE)
-_SIGNS = {"at": "@", "dot": ".", "gap": "", "plus": "+", "zero": "0", "one": "1", "hidden": ""}
+_SIGNS = {"at": "@", "dot": ".", "bare_at": "@", "bare_dot": ".", "gap": "", "plus": "+", "zero": "0", "one": "1", "hidden": ""}
 
 
 def _luhn(digits: str) -> bool:
