@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stellate.functions import calendar as cal
+from stellate.operators.forecast import forecast_months
 from stellate.operators.skew import lookup_joins
 from stellate.plans.pipeline import LOAD_CLOCK
 from stellate.plans.warehouse_jobs import _sale_date_span, fact_from_feeds, pipe_dims
-from stellate.session import shuffle_partitions
+from stellate.session import cut_plan, shuffle_partitions
 
 
 def yearmonth_of_key(date_key) -> F.Column:
@@ -119,6 +120,18 @@ def top_articles_by_value(spark: SparkSession, root: str, k: int = 10, now: date
     )
 
 
+def forecast_store_sales(spark: SparkSession, root: str, first_month: str = "2009/07", now: datetime = LOAD_CLOCK) -> DataFrame:
+    """Each store's total value in the twelve months from ``first_month`` on, forecast from the facts before it."""
+    _, _, fact, _, _, _ = _star(spark, root, now)
+    month = F.floor(F.col("id_dim_date") / 10000) * 12 + F.floor(F.col("id_dim_date") / 100) % 100 - 1
+    monthly = cut_plan(fact.groupBy(F.col("id_dim_store").alias("store"), month.cast("int").alias("month")).agg(F.sum("value").alias("value")))
+    year, of_year = map(int, first_month.split("/"))
+    return forecast_months(monthly, year * 12 + of_year - 1).select(
+        F.col("store").alias("id_dim_store"),
+        F.format_string("%04d/%02d", F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1).alias("yearmonth"),
+        F.col("actual").alias("actual_value"), "forecast")
+
+
 def facts_outside_calendar(spark: SparkSession, root: str, now: datetime = LOAD_CLOCK) -> DataFrame:
     """Fact rows whose date key is outside the default calendar or whose
     time key has no time-of-day row."""
