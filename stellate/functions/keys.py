@@ -27,8 +27,8 @@ def local_micros(ts, zone: str = "UTC") -> Column:
 
 def local_date(ts, zone: str = "UTC") -> Column:
     """The calendar date of an instant in ``zone``."""
-    days = F.floor(local_micros(ts, zone) / F.lit(MICROS_PER_DAY)).cast("int")
-    return F.date_from_unix_date(days)
+    micros, day = local_micros(ts, zone), F.lit(MICROS_PER_DAY)
+    return F.date_from_unix_date(F.call_function("div", micros - F.pmod(micros, day), day).cast("int"))
 
 
 def minute_of_day(ts, zone: str = "UTC") -> Column:

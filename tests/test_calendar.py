@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 
 from stellate.functions import calendar as cal
+from stellate.functions.keys import date_key, time_key
 
 
 def test_dim_date_counts_and_goldens(spark):
@@ -64,3 +65,10 @@ def test_dim_time_counts_and_goldens(spark):
 def test_dim_date_custom_range(spark):
     rows = cal.dim_date(spark, date(2004, 2, 27), date(2004, 3, 1)).collect()
     assert [r.id for r in rows] == ["20040227", "20040228", "20040229", "20040301"]
+
+
+def test_the_last_microsecond_belongs_to_its_day(spark):
+    days = [datetime(1969, 12, 31), datetime(1970, 1, 1), datetime(2400, 2, 29)]
+    rows = [(d.replace(tzinfo=timezone.utc) + timedelta(days=1, microseconds=-1),) for d in days]
+    found = spark.createDataFrame(rows, "t timestamp").select(date_key("t"), time_key("t")).collect()
+    assert [tuple(r) for r in found] == [(19691231, 2359), (19700101, 2359), (24000229, 2359)]
