@@ -1,4 +1,4 @@
-"""Reports about customers: how many are active in each store, and who was probably entered twice."""
+"""Jobs about customers: how many are active in each store, who was probably entered twice, and erasing them."""
 
 from __future__ import annotations
 
@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from stellate.operators import history
 from stellate.operators.similar_names import earlier_records, plain_name
-from stellate.plans.pipeline import Pipeline
+from stellate.plans.erasure import erase
+from stellate.plans.pipeline import LOAD_CLOCK, Pipeline
+from stellate.plans.warehouse_jobs import NightlyJob
+from stellate.session import run_folder
+from stellate.sources.versions import TableStore
+from stellate.specs import FACT_COLUMNS
 
 SKETCH_BITS = 12  # about 1.6 % standard error; small counts are exact
 MONTHS = 12
@@ -58,3 +63,16 @@ def probable_duplicate_customers(spark: SparkSession, root: str, days: int = 7)
     staged = Pipeline(spark, root).stage_customers()
     return earlier_records(staged.select(
         "id", "nk_number", F.col("first_batch").alias("batch"), plain_name(F.col("first_name"), F.col("last_name")).alias("name")), days)
+
+
+def erase_customers(spark: SparkSession, root: str, numbers: DataFrame | None = None) -> DataFrame:
+    """The fact after customers were erased from the warehouse that the nightly job has loaded.
+
+    ``numbers`` has their ``nk_number``; without it, every customer whose number is divisible by 8 goes.
+    """
+    store = TableStore(spark, run_folder(spark, "nightly"))
+    NightlyJob(spark, root, store, LOAD_CLOCK).run()
+    if numbers is None:
+        numbers = store.read("stage_customer").where("nk_number % 8 = 0")
+    erase(store, numbers)
+    return store.read_published("star", "fact_sale").select(*FACT_COLUMNS)

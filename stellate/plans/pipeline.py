@@ -30,6 +30,7 @@ LOAD_CLOCK = datetime(2010, 12, 31, 23, 59, 0, tzinfo=timezone.utc)
 FEEDS = ("shopper_feed", "product_feed", "outlet_feed", "sale_feed")
 STAGING = ("stage_customer", "stage_article", "stage_store", "stage_sale")
 STAR = ("dim_customer", "dim_article", "dim_store", "fact_sale")
+ERASED = "erased_customer"  # customers that loads leave out
 
 
 @dataclass
@@ -79,8 +80,15 @@ class Pipeline:
         df = read_feed(self.spark, self.feeds_root, name)
         if self.max_batch is not None:
             df = df.where(F.col("batch_no") <= F.lit(self.max_batch))
+        if name == "shopper_feed" and (erased := self.erased()) is not None:
+            df = df.join(erased, "nk_number", "left_anti")
         return df
 
+    def erased(self) -> DataFrame | None:
+        """Number and first delivery batch of the customers that were erased from this warehouse."""
+        tables = self.store.published(ERASED)
+        return self.store.read(ERASED, tables[ERASED]) if tables else None
+
     def materialise(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """Write what ``compute`` returns as the next version of ``name`` and read it back.
 
@@ -110,7 +118,17 @@ class Pipeline:
         return self.stage_customers(), self.stage_stores(), self.stage_articles()
 
     def resolved_sales(self, customers: DataFrame, stores: DataFrame, articles: DataFrame) -> DataFrame:
-        return stg.resolve_sale_writes(self.feed("sale_feed"), customers, stores, articles)
+        """Sale writes with the staging ids of what they name.
+
+        Those of erased customers count as writes of customer 0, without a number.  So they still replace earlier
+        writes of their sale, but no dimension row matches them, and the fact keeps what it has.
+        """
+        erased = self.erased()
+        if erased is None:
+            return stg.resolve_sale_writes(self.feed("sale_feed"), customers, stores, articles)
+        known = customers.select("id", "nk_number", "first_batch").unionByName(erased.withColumn("id", F.lit(0).cast("long")))
+        resolved = stg.resolve_sale_writes(self.feed("sale_feed"), known, stores, articles)
+        return resolved.withColumn("customer_number", F.when(F.col("id_customer").eqNullSafe(0), None).otherwise(F.col("customer_number")))
 
     def stage(self) -> Staging:
         customers, stores, articles = self.masters()

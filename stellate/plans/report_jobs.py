@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stellate.functions import calendar as cal
+from stellate.operators.companions import companions
 from stellate.operators.forecast import forecast_months
 from stellate.operators.skew import lookup_joins
 from stellate.plans.pipeline import LOAD_CLOCK
 from stellate.plans.warehouse_jobs import _sale_date_span, fact_from_feeds, pipe_dims
 from stellate.session import cut_plan, shuffle_partitions
+from stellate.specs import WALK_IN_CUSTOMER
 
 
 def yearmonth_of_key(date_key) -> F.Column:
@@ -120,6 +122,23 @@ def top_articles_by_value(spark: SparkSession, root: str, k: int = 10, now: date
     )
 
 
+def article_companions(spark: SparkSession, root: str, k: int = 10, least: int = 3, now: datetime = LOAD_CLOCK) -> DataFrame:
+    """The ``k`` articles most typically bought with each article.
+
+    A basket is what one customer bought in one store on one day.  The walk-in customer stands for many
+    people and has no baskets.
+    """
+    _, _, fact, customer, article, _ = _star(spark, root, now)
+    walk_in = customer.where(F.col("nk") == WALK_IN_CUSTOMER).select(F.col("id").alias("id_dim_customer"))  # one row at most
+    bought = fact.join(F.broadcast(walk_in), "id_dim_customer", "left_anti")
+    numbers = article.select(F.col("id").alias("_id"), F.col("nk").alias("article"))
+    named = lookup_joins(bought, [("id_dim_article", numbers, "_id")], salt_from="nk")
+    basket = F.struct("id_dim_customer", "id_dim_store", "id_dim_date").alias("basket")
+    items = cut_plan(named.select(basket, "article").distinct(), "baskets")
+    return companions(items, k, least).select(
+        F.col("article").alias("article_nk"), "rank", F.col("companion").alias("companion_nk"), "baskets", "similarity")
+
+
 def forecast_store_sales(spark: SparkSession, root: str, first_month: str = "2009/07", now: datetime = LOAD_CLOCK) -> DataFrame:
     """Each store's total value in the twelve months from ``first_month`` on, forecast from the facts before it."""
     _, _, fact, _, _, _ = _star(spark, root, now)

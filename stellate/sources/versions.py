@@ -25,6 +25,7 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(conf)
+        self._own: set[tuple[str, int]] = set()  # versions that this object has written
 
     # -- paths ----------------------------------------------------------
     def version_path(self, name: str, version: int) -> str:
@@ -67,8 +68,16 @@ class TableStore:
         if self._exists(path):
             raise FileExistsError(f"table version already exists: {path}")
         df.write.mode("errorifexists").parquet(path)
+        self._own.add((name, version))
         return version
 
+    def remove(self, name: str, version: int) -> bool:
+        """Delete a version that this object has written itself; others stay, and the result is false."""
+        if (name, version) not in self._own:
+            return False
+        self._own.remove((name, version))
+        return self._fs.delete(self._Path(self.version_path(name, version)), True)
+
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """A complete version (the latest complete one by default)."""
         if version is None:

@@ -200,3 +200,6 @@ FACT_COLUMNS = [
     "nk", "id_dim_customer", "id_dim_article", "id_dim_store", "id_dim_date",
     "id_dim_time", "amount", "value",
 ]
+
+# Stands for everybody who buys without a customer card.
+WALK_IN_CUSTOMER = 999999999

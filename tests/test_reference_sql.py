@@ -6,10 +6,10 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from stellate.plans import catalog_jobs, history_jobs, report_jobs, staging_jobs, warehouse_jobs
+from stellate.plans import catalog_jobs, customer_jobs, history_jobs, report_jobs, staging_jobs, warehouse_jobs
 from stellate.plans.reference_sql import available, reference_sql
 
-MODULES = (staging_jobs, warehouse_jobs, report_jobs, catalog_jobs, history_jobs)
+MODULES = (staging_jobs, warehouse_jobs, report_jobs, catalog_jobs, history_jobs, customer_jobs)
 
 
 def job(name):
