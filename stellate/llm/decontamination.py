@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from stellate.llm.fm_index import FMIndex
 from stellate.llm.texts import blocks, ranges, utf8, word_hashes, words
+from stellate.session import cut_plan
 
 SHARD_BYTES = 4 << 20
 ITEM_BYTES = 16 << 20
@@ -90,7 +91,7 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def item_groups(items: DataFrame, item_col: str, text_col: str, window: int) -> Iterator[Phrases]:
-    """The items in groups of about ``ITEM_BYTES``: what a task holds at once."""
+    """The items in groups of about ``ITEM_BYTES``: what the driver and each task hold at once."""
     ids, texts, size = [], [], 0
     for row in items.select(F.col(item_col).cast("string"), text_col).toLocalIterator():
         ids.append(row[0])
@@ -161,7 +162,9 @@ def find_items(
     found = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("document"), F.lit(0).cast("long").alias("n_words"),
         empty.alias("runs"), empty.alias("spans"), F.array().cast("array<string>").alias("items"))
-    for phrases in item_groups(items, item_col, item_text_col, window):
+    for i, phrases in enumerate(item_groups(items, item_col, item_text_col, window)):
+        if i:  # a job takes one group along, and the driver forgets it before it reads the next
+            found = cut_plan(found, "items")
         found = found.mapInArrow(searcher(phrases), schema)
     n_hit = F.aggregate("runs", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     return found.select("document", "n_words", n_hit.alias("n_hit"), "spans", "items")

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from stellate.llm import queries
+from stellate.llm import decontamination, queries
 from stellate.session import run_folder
 
 
@@ -59,7 +59,10 @@ def test_token_files_and_packed_sequences(spark, odd, texts):
     assert all(sum(n for _, n in p) <= 4096 for p in filled.values())
 
 
-def test_benchmark_passages(spark, odd, texts):
+@pytest.mark.parametrize("group", [decontamination.ITEM_BYTES, 4000])
+def test_benchmark_passages(spark, odd, texts, monkeypatch, group):
+    monkeypatch.setattr(decontamination, "ITEM_BYTES", group)
+
     def words(text: str) -> list:
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
@@ -80,6 +83,62 @@ def test_benchmark_passages(spark, odd, texts):
     assert rows(queries.benchmark_passages(spark, odd)) == want
 
 
+def test_repeated_passages(spark, odd, texts):
+    seen, want = set(), set()
+    for doc in sorted(texts):
+        data = texts[doc].encode()
+        keep = np.ones(len(data), bool)
+        for i in range(len(data) - 99):
+            part = data[i:i + 100]
+            if part in seen:
+                keep[i:i + 100] = False
+            seen.add(part)
+        runs = int(np.count_nonzero(np.diff(np.append(True, keep).astype(int)) < 0))
+        kept = np.frombuffer(data, np.uint8)[keep].tobytes()
+        want.add((doc, len(data), len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest()))
+    assert rows(queries.repeated_passages(spark, odd)) == want
+
+
+def test_personal_data_written_openly(spark, odd, texts):
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def valid(kind: str, found: str) -> bool:
+        digits = [int(c) for c in found if c.isdigit()]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in found.split("."))
+        if kind == "card":
+            doubled = [sum(divmod(2 * d, 10)) for d in digits[-2::-2]]
+            return 12 <= len(digits) <= 19 and (sum(digits[::-2]) + sum(doubled)) % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
+
+    want = {}
+    for doc, text in texts.items():
+        spans = [(m.start(), k, kind, m.end()) for k, (kind, p) in enumerate(patterns.items()) for m in re.finditer(p, text) if valid(kind, m[0])]
+        open_ = [f"{kind}:{a}:{b}" for a, _, kind, b in sorted(spans)]
+        want[doc] = (*(sum(s[2] == kind for s in spans) for kind in patterns), sha(",".join(open_)), set(open_))
+    for r in queries.personal_data(spark, odd).collect():
+        *counts, checksum, spans = want.pop(r.doc_id)
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone, r.base_sha256] == [*counts, checksum]
+        assert spans <= set(r.spans.split(","))
+    assert not want
+
+
+def test_classifiers_set_documents_aside(spark, odd, texts):
+    """A quarter of the documents is held out by its id; scores and decisions agree."""
+    held = {doc: zlib.crc32(str(doc).encode()) % 4 == 2 for doc in texts}
+    toxic = queries.toxic_texts(spark, odd).collect()
+    assert {r.doc_id: r.held_out for r in toxic} == held and len(toxic) == len(held)
+    assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.3) for r in toxic)
+    named = queries.languages(spark, odd).collect()
+    assert {r.doc_id: r.held_out for r in named} == held and len(named) == len(held)
+    known = {r.lang for r in spark.read.parquet(f"{odd}/documents.parquet").select("lang").collect()} - {None}
+    for r in named:
+        assert 0 <= r.score <= 1
+        assert r.lang_pred in known if any(c.isalpha() for c in texts[r.doc_id]) else r.lang_pred == "und"
+
+
 def test_middles_to_fill(spark, odd, texts):
     want = set()
     for doc, text in texts.items():
