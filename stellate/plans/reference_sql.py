@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-FRAGMENTS = ("staging_ctes", "fact_ctes")
+FRAGMENTS = ("staging_ctes", "fact_ctes", "calendar_ctes")
 
 
 def _text(name: str) -> str:
