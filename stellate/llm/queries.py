@@ -18,14 +18,13 @@ from stellate.llm.packing import pack_documents
 from stellate.llm.personal_data import KINDS
 from stellate.llm.personal_data import find_personal_data as personal_data_spans
 from stellate.llm.repeated_passages import remove_repeats
-from stellate.llm.sampling import held_out, sample_labelled
+from stellate.llm.sampling import held_out
 from stellate.llm.source_mix import mix_sources
 from stellate.llm.token_files import read_token_files, write_token_files
 from stellate.operators.merge import assign_ids
 from stellate.session import run_folder
 
 END_ID = 2
-SAMPLE = 3000
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,8 +80,8 @@ def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder).select("doc_id", "text", "lang")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     labels = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
-    chosen = sample_labelled(labels, "toxic", SAMPLE, "doc_id")  # about SAMPLE rows of each label
-    network = toxicity.train(docs.join(F.broadcast(chosen), "doc_id"), "toxic", lang_col="lang", weight_col="weight")
+    # Labels grow with the documents, so they are never broadcast.
+    network = toxicity.train(docs.join(labels.hint("shuffle_hash"), "doc_id"), "toxic", lang_col="lang")
     scored = toxicity.score_texts(docs, network, lang_col="lang")
     return scored.select(
         "document.doc_id", held_out(F.col("document.doc_id")).alias("held_out"), "score",

@@ -306,6 +306,21 @@ def test_toxicity_of_unseen_texts(spark):
     assert np.mean([r[0] == r[1] for r in scored]) > 0.95
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """The texts are made up: each of 60 marked words is in few toxic texts, most of them in none of the first sample."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(3600):
+        words = [f"w{rng.randrange(300)}" for _ in range(rng.randint(5, 30))]
+        if i % 3 == 0:
+            words[rng.randrange(len(words))] = f"{i // 3 % 60 * 7919 % 1000:03d}bad"
+        rows.append((i, " ".join(words), int(i % 3 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(3, "doc_id")
+    network = toxicity.train(docs.where("doc_id < 2700"), "toxic", per_label=40)
+    scored = toxicity.score_texts(docs.where("doc_id >= 2700"), network).selectExpr("document.toxic = 1 as said", "score >= 0.3 as found").collect()
+    assert np.mean([r[0] == r[1] for r in scored]) > 0.9
+
+
 def test_toxicity_depends_on_the_text_alone():
     """The network has random weights, large ones."""
     network = toxicity.Network.new()
