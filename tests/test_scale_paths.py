@@ -61,3 +61,13 @@ def test_approximate_reports_meet_their_bounds(spark, medium):
             lo, hi = bisect.bisect_left(vs, v), bisect.bisect_right(vs, v)
             target = q * len(vs)
             assert lo - 0.01 * len(vs) <= target <= hi + 0.01 * len(vs)
+
+
+def test_facts_are_keyed_after_they_are_moved(spark):
+    """The long text of the key is not in the rows that are grouped and numbered."""
+    sales = [(1, 901, 7, 5, 3, 20050304, 905, 2, 10), (2, 902, 7, 5, 3, 20050304, 905, 4, 30), (3, 903, 8, 5, 3, 20050304, 0, 1, 20)]
+    grain = spark.createDataFrame(
+        sales, "_sale_id long, _sale_nk long, id_dim_customer long, id_dim_article long, id_dim_store long, id_dim_date int, id_dim_time int, amount long, value long")
+    fact = wh.load_fact_from_grain(None, grain, LOAD_CLOCK)
+    assert {(r.id, r.nk, r.amount, r.value) for r in fact.collect()} == {(1, "7.5.3.20050304.0905", 4, 30), (2, "8.5.3.20050304.0000", 1, 20)}
+    assert [tuple(r) for r in wh.fact_key_collisions(grain).collect()] == [("7.5.3.20050304.0905", 2, 901, 902, 902)]
