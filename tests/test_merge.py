@@ -36,6 +36,20 @@ def test_upsert_rules(spark, broadcast_limit):
     assert out[40].b == "new"
 
 
+def test_large_upsert_joins_the_target_once(spark, broadcast_limit, monkeypatch):
+    target = spark.createDataFrame([(i, i * 10 if i % 7 else None, f"a{i}", "keep") for i in range(1, 60)], SCHEMA)
+    source = spark.createDataFrame([(k, None if k % 3 else f"s{k}", k % 11) for k in range(5, 800, 5)] + [(None, "none", 1)], "k bigint, a string, turn bigint")
+
+    def upserted():
+        return merge.upsert(target, source, "k", ["a", "b"], order_by=["turn"], insert_defaults={"b": F.lit("new")})
+
+    small = sorted(map(tuple, upserted().collect()))
+    monkeypatch.setattr(merge.skew, "BROADCAST_BYTES", 0)
+    large = upserted()
+    assert sorted(map(tuple, large.collect())) == small and len(small) == 160 - 51 + 59
+    assert "SortMergeJoin" not in large._jdf.queryExecution().executedPlan().toString()  # only written rows are left to read
+
+
 def test_upsert_rejects_repeated_source_key(spark):
     target = spark.createDataFrame([(1, 10, "x", "q")], SCHEMA)
     source = spark.createDataFrame([(10, "a", "b"), (10, "c", "d")], "k bigint, a string, b string")
