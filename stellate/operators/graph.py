@@ -74,6 +74,14 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """``df`` for a join in one of many rounds: both sides are shuffled.
+
+    Spark would broadcast a small table, which first goes to the driver, and so the driver would get it once in every round.
+    """
+    return df.hint("merge")
+
+
 def peel(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Take away, round after round, the edges of links that wait for nothing.
 
@@ -85,7 +93,7 @@ def peel(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     rest = edges.select("parent", "child")
     while True:
         waiting = rest.select(F.col("child").alias("_waits")).distinct()
-        flagged = cut_plan(rest.join(waiting, rest["parent"] == waiting["_waits"], "left").select(
+        flagged = cut_plan(rest.join(_spread(waiting), rest["parent"] == waiting["_waits"], "left").select(
             "parent", "child", F.col("_waits").isNull().alias("free")))
         free = flagged.where("free").select("parent", "child", F.lit(level).alias("level"))
         rest = flagged.where("NOT free").select("parent", "child")
@@ -106,12 +114,12 @@ def circles(nexts: DataFrame) -> DataFrame:
     landed = None
     while True:
         far = jumps.select(F.col("link_id").alias("next"), F.col("next").alias("_next"), F.col("first").alias("_first"))
-        grown = cut_plan(jumps.join(far, "next").select(
+        grown = cut_plan(jumps.join(_spread(far), "next").select(
             "link_id", F.col("_next").alias("next"), F.least("first", "_first").alias("first"), (F.col("_first") < F.col("first")).alias("_lower")))
         lower, ends = grown.agg(F.count_if("_lower"), F.count_distinct("next")).first()
         jumps = grown.select("link_id", "next", "first")
         if not lower and ends == landed:
-            return jumps.join(jumps.select(F.col("next").alias("link_id")).distinct(), "link_id", "left_semi").select("link_id", "first")
+            return jumps.join(_spread(jumps.select(F.col("next").alias("link_id")).distinct()), "link_id", "left_semi").select("link_id", "first")
         landed = ends
 
 
@@ -132,11 +140,11 @@ def cyclic_groups(edges: DataFrame) -> DataFrame:
             members = found.select("link_id", F.col("first").alias("first_link"))
         else:
             now = found.select(F.col("link_id").alias("first_link"), F.col("first"))
-            members = members.join(now, "first_link", "left").select("link_id", F.coalesce("first", "first_link").alias("first_link"))
-            members = members.unionByName(found.join(members, "link_id", "left_anti").select("link_id", F.col("first").alias("first_link")))
+            members = members.join(_spread(now), "first_link", "left").select("link_id", F.coalesce("first", "first_link").alias("first_link"))
+            members = members.unionByName(found.join(_spread(members), "link_id", "left_anti").select("link_id", F.col("first").alias("first_link")))
         members = cut_plan(members)
         one, other = (found.select(F.col("link_id").alias(end), F.col("first").alias(f"_{end}")) for end in ("parent", "child"))
-        merged = rest.join(one, "parent", "left").join(other, "child", "left").select(
+        merged = rest.join(_spread(one), "parent", "left").join(_spread(other), "child", "left").select(
             F.coalesce("_parent", "parent").alias("parent"), F.coalesce("_child", "child").alias("child"))
         _, rest = peel(merged.where("parent != child").distinct())
     return edges.select(F.col("parent").alias("link_id"), F.col("parent").alias("first_link")).limit(0) if members is None else members
@@ -146,7 +154,7 @@ def reached_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """Every ``(source, link_id)`` with a path from one of the source's own links in ``sources``; these count as reached."""
     seen = cut_plan(sources.select("source", "link_id", F.lit(True).alias("new")).distinct())
     while not seen.where("new").isEmpty():
-        step = seen.where("new").join(edges.select(F.col("parent").alias("link_id"), "child"), "link_id")
+        step = seen.where("new").join(_spread(edges.select(F.col("parent").alias("link_id"), "child")), "link_id")
         both = seen.withColumn("new", F.lit(False)).unionByName(step.select("source", F.col("child").alias("link_id"), "new"))
         seen = cut_plan(both.groupBy("source", "link_id").agg(F.every("new").alias("new")))
     return seen.drop("new")

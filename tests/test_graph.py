@@ -186,3 +186,20 @@ def test_rewired_pairs_equal_a_new_closure(spark):
         found = graph.rewired_pairs(cut_plan(graph.reachable_pairs(frame)), frame, edge_frame(spark, after)).collect()
         want = {(a, b): (old.get((a, b)), new.get((a, b))) for a, b in {*old, *new} if old.get((a, b)) != new.get((a, b))}
         assert {(r.parent, r.child): (r.depth_before, r.depth_after) for r in found} == want and len(found) == len(want)
+
+
+def test_rounds_broadcast_nothing(spark, monkeypatch):
+    """A table broadcast in every round would go through the driver as often as there are rounds."""
+    plans = []
+
+    def noted(df, *name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut_plan(df, *name)
+
+    monkeypatch.setattr(graph, "cut_plan", noted)
+    edges = spark.createDataFrame([(1, 1, 2), (1, 2, 3), (1, 3, 1), (1, 3, 4), (1, 5, 1)], "id_dag bigint, parent bigint, child bigint")
+    groups = graph.cyclic_groups(edges)
+    assert {(r.link_id, r.first_link) for r in groups.collect()} == {(1, 1), (2, 1), (3, 1)}
+    reached = graph.reached_from(groups.select("link_id", groups.first_link.alias("source")), edges)
+    assert {(r.source, r.link_id) for r in reached.collect()} == {(1, 1), (1, 2), (1, 3), (1, 4)}
+    assert any("Join" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
