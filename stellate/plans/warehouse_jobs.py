@@ -64,20 +64,22 @@ def load_dim_store(spark: SparkSession, root: str, now: datetime = LOAD_CLOCK) -
 
 # --- fact -----------------------------------------------------------------
 
-def fact_from_feeds(spark: SparkSession, root: str, now: datetime = LOAD_CLOCK, key_mode: str = "natural") -> tuple[Pipeline, Staging, DataFrame]:
+def fact_from_feeds(
+    spark: SparkSession, root: str, now: datetime = LOAD_CLOCK, key_mode: str = "natural", keep_grain: bool = False,
+) -> tuple[Pipeline, Staging, DataFrame]:
     """Stage the feeds, load the three dimensions and the fact (unpublished)."""
     pipe = Pipeline(spark, root)
-    staging = pipe.stage()
+    staging = pipe.stage(master_ids=key_mode == "id")
     dims = pipe.load_dimensions(staging, now)
     # Sales without a date cannot be keyed; they are reported, not loaded.
     pipe.materialise("fact_sale_null_dates", lambda: wh.null_date_sales(staging.sales))
-    fact = pipe.load_fact(staging, dims, now, key_mode=key_mode)
+    fact = pipe.load_fact(staging, dims, now, key_mode=key_mode, keep_grain=keep_grain)
     return pipe, staging, fact
 
 
 def load_fact_sale(spark: SparkSession, root: str, now: datetime = LOAD_CLOCK) -> DataFrame:
     """Sale fact from staging and the three dimensions, matched by natural key."""
-    pipe, _, fact = fact_from_feeds(spark, root, now)
+    pipe, _, fact = fact_from_feeds(spark, root, now, keep_grain=True)
     grain = pipe.store.read("sale_grain", pipe.written["sale_grain"])
     pipe.materialise("fact_sale_key_collisions", lambda: wh.fact_key_collisions(grain))
     pipe.store.publish("fact_sale", {"fact_sale": pipe.written["fact_sale"]})
@@ -107,7 +109,7 @@ def fact_key_collisions(spark: SparkSession, root: str, now: datetime = LOAD_CLO
 def load_star(spark: SparkSession, root: str, now: datetime = LOAD_CLOCK) -> DataFrame:
     """Full refresh; returns the row count of each published table."""
     pipe = Pipeline(spark, root)
-    star = pipe.load_star(pipe.stage(), now)
+    star = pipe.load_star(pipe.stage(master_ids=False), now)
     return star_counts(spark, pipe.store, "star")
 
 

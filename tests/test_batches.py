@@ -7,6 +7,7 @@ from functools import cache
 
 import pytest
 
+from stellate.operators.constraints import require_unique
 from stellate.plans import history_jobs, warehouse_jobs
 from stellate.plans.pipeline import LOAD_CLOCK, Pipeline
 from stellate.session import run_folder
@@ -87,3 +88,23 @@ def test_a_refused_table_has_no_view(spark, feeds):
     spark.range(3).write.parquet(f"{other}/outlet_feed.parquet")
     assert [r.schema_ok for r in import_tables(spark, other, ["outlet_feed"], "t_").collect()] == [False]
     assert not spark.catalog.tableExists("t_outlet_feed")
+
+
+def test_fact_load_carries_only_what_it_reads(spark, feeds):
+    """The sale grain is written only for later readers, and no time of receipt or staging id is carried along."""
+    pipe = Pipeline(spark, feeds)
+    staging = pipe.stage(master_ids=False)
+    dims = pipe.load_dimensions(staging, LOAD_CLOCK)
+    fact = pipe.load_fact(staging, dims, LOAD_CLOCK)
+    assert "sale_grain" not in pipe.written and "id_customer" not in staging.sales.columns
+    assert "received_at" not in pipe.resolved_sales(staging.customers, staging.stores, staging.articles).columns
+    assert {r.nk: (r.amount, r.value) for r in fact.collect()} == facts(spark, feeds, None)
+    kept = pipe.load_fact(staging, dims, LOAD_CLOCK, keep_grain=True)
+    assert "sale_grain" in pipe.written and kept.count() == fact.count()
+
+
+def test_required_keys_are_unique(spark):
+    rows = spark.createDataFrame([("a",), ("b",), (None,), (None,)], "nk string")
+    require_unique(rows, ["nk"], "t")
+    with pytest.raises(ValueError, match="t nk unique violated.*'key_value': 'b'"):
+        require_unique(rows.union(rows.where("nk = 'b'")), ["nk"], "t")
