@@ -180,7 +180,7 @@ class NightlyJob:
             dims.append(dim)
             if done(spec.name):
                 return None
-        fact = pipe.load_fact(staging, tuple(dims), self.now, current.fact_sale if current else None)
+        fact = pipe.load_fact(staging, tuple(dims), self.now, current.fact_sale if current else None, keep_grain=True)
         if done("fact_sale"):
             return None
         self.store.publish("star", {table: pipe.written[table] for table in STAR})
