@@ -71,3 +71,50 @@ def test_facts_are_keyed_after_they_are_moved(spark):
     fact = wh.load_fact_from_grain(None, grain, LOAD_CLOCK)
     assert {(r.id, r.nk, r.amount, r.value) for r in fact.collect()} == {(1, "7.5.3.20050304.0905", 4, 30), (2, "8.5.3.20050304.0000", 1, 20)}
     assert [tuple(r) for r in wh.fact_key_collisions(grain).collect()] == [("7.5.3.20050304.0905", 2, 901, 902, 902)]
+
+
+def test_sales_of_one_fact_are_together_after_the_joins(spark, monkeypatch):
+    """Large dimensions: sales are shuffled for the joins, and not once more to find the last sale of each key."""
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # Most sales are of customer 0, and many share customer, article, store and minute.
+        sales = spark.range(1, 2001).selectExpr(
+            "id", "id + 5000 AS nk", "IF(id % 3 = 0, id % 50, 0) AS customer_number", "id % 7 AS article_number", "id % 2 AS store_number",
+            "timestamp_seconds(1100000000 + 60 * (id % 11)) AS sale_date", "id AS price", "1L AS amount")
+        dims = [spark.range(n).selectExpr("id AS nk", "id + 100 AS id") for n in (50, 7, 2)]
+        joined = wh.sale_grain(sales, *dims, keep_place=True)
+        rows = wh.fact_rows(joined, LOAD_CLOCK)
+        plain = wh.fact_rows(wh.sale_grain(sales, *dims), LOAD_CLOCK)
+        assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, plain.collect()))
+
+        def exchanges(df):
+            return df._jdf.queryExecution().sparkPlan().toString().count("Exchange"), df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning")
+
+        assert exchanges(rows) == exchanges(joined)
+        assert exchanges(plain)[1] == exchanges(rows)[1] + 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_hot_keys_are_counted_without_shuffling_all_keys(spark):
+    # 60,000 keys with one row each, two with many, and rows without a key.
+    rows = spark.range(100_000).selectExpr("CASE WHEN id < 60000 THEN id WHEN id < 80000 THEN -1 WHEN id < 99000 THEN -2 END AS a", "id AS b")
+    rows = rows.repartition(4)
+    assert {k: sorted(v) for k, v in skew.hot_keys(rows, ["a", "b"], partitions=8).items()} == {"a": [("-1", 2), ("-2", 2)], "b": []}
+
+
+def test_staging_moves_whole_writes_and_drops_rejected_ones_first(spark, monkeypatch):
+    """Writes of unknown stores are gone before the others are shuffled for a large table of customers."""
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 100)
+    masters = [spark.range(n).selectExpr("id AS nk_number", "id + 1 AS id", "1 AS first_batch") for n in (50, 2, 3)]
+    writes = spark.range(600).selectExpr(
+        "id % 500 AS nk", "2 AS batch_no", "id AS seq", "id % 50 AS customer_number", "id % 4 AS store_number", "id % 3 AS article_number",
+        "timestamp_seconds(id) AS sale_date", "id AS price", "1L AS amount", "'till' AS created_by")
+    resolved = stg.resolve_sale_writes(writes, *masters)
+    plan = resolved._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert "customer_number" in joins[0]  # the outermost join comes last
+    staged = {r.nk: r.price for r in stg.stage_sales_from_resolved(resolved).collect()}
+    assert staged == {i % 500: i for i in range(600) if i % 4 < 2}
