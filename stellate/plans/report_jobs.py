@@ -17,6 +17,7 @@ from stellate.functions import calendar as cal
 from stellate.operators.companions import companions
 from stellate.operators.forecast import forecast_months
 from stellate.operators.skew import lookup_joins
+from stellate.operators.warehouse import GRAIN_IDS, GRAIN_VALUES, grain_key
 from stellate.plans.pipeline import LOAD_CLOCK
 from stellate.plans.warehouse_jobs import _sale_date_span, fact_from_feeds, pipe_dims
 from stellate.session import cut_plan, shuffle_partitions
@@ -51,14 +52,15 @@ def fact_sale_enriched(spark: SparkSession, root: str, now: datetime = LOAD_CLOC
             ("id_dim_store", store, [F.col("name").alias("store_name")]),
         )
     ]
-    out = lookup_joins(fact, lookups, "inner", salt_from="id")
+    # The long text of the key is not shuffled: it is made of the ids, and added last.
+    out = lookup_joins(fact.select(*GRAIN_VALUES), lookups, "inner", salt_from=GRAIN_IDS)
     # Both generated dimensions are bounded (days of the sales span, 1,440
     # minutes) and are broadcast.
     out = out.join(F.broadcast(dates), F.col("id_dim_date") == F.col("_d")).join(
         F.broadcast(times), F.col("id_dim_time") == F.col("_t")
     )
     return out.select(
-        "nk", "first_name", "last_name", "article_name", "description", "store_name",
+        grain_key().alias("nk"), "first_name", "last_name", "article_name", "description", "store_name",
         "yearmonth", "weekdayname", "period", "daytimename", "amount", "value",
     )
 
