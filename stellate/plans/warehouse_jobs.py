@@ -69,7 +69,7 @@ def fact_from_feeds(
 ) -> tuple[Pipeline, Staging, DataFrame]:
     """Stage the feeds, load the three dimensions and the fact (unpublished)."""
     pipe = Pipeline(spark, root)
-    staging = pipe.stage(master_ids=key_mode == "id")
+    staging = pipe.stage(master_ids=key_mode == "id", numbers=key_mode == "natural")
     dims = pipe.load_dimensions(staging, now)
     # Sales without a date cannot be keyed; they are reported, not loaded.
     pipe.materialise("fact_sale_null_dates", lambda: wh.null_date_sales(staging.sales))

@@ -8,8 +8,10 @@ from functools import cache
 import pytest
 
 from stellate.operators.constraints import require_unique
+from stellate.operators.staging import SALE_IDS
 from stellate.plans import history_jobs, warehouse_jobs
 from stellate.plans.pipeline import LOAD_CLOCK, Pipeline
+from stellate.plans.warehouse_jobs import fact_from_feeds
 from stellate.session import run_folder
 from stellate.sources.feeds import import_tables
 from stellate.specs import OUTLET_FEED, PRODUCT_FEED, SALE_FEED, SHOPPER_FEED
@@ -103,6 +105,15 @@ def test_fact_load_carries_only_what_it_reads(spark, feeds):
     assert "sale_grain" in pipe.written and kept.count() == fact.count()
 
 
+def test_staged_sales_hold_what_their_load_reads(spark, feeds):
+    """A load by staging ids carries no business numbers along, and the other way round."""
+    pipe, staging, fact = fact_from_feeds(spark, feeds, key_mode="id")
+    assert staging.sales.columns == ["id", "nk", "sale_date", "price", "amount", *SALE_IDS, "first_batch"]
+    assert {r.nk: (r.amount, r.value) for r in fact.collect()} == facts(spark, feeds, None)
+    assert {"customer_number", "created_by", *SALE_IDS} <= set(pipe.stage().sales.columns)
+    assert not {"created_by", *SALE_IDS} & set(pipe.stage(master_ids=False).sales.columns)
+
+
 def test_required_keys_are_unique(spark):
     rows = spark.createDataFrame([("a",), ("b",), (None,), (None,)], "nk string")
     require_unique(rows, ["nk"], "t")

@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 
 from stellate.operators import merge
 from stellate.operators.constraints import check_length, check_not_null, check_unique
+from stellate.session import run_folder
+from stellate.sources.versions import TableStore
 
 SCHEMA = "id bigint, k bigint, a string, b string"
 
@@ -116,3 +118,14 @@ def test_constraint_checks(spark):
     ln = check_length(df, {"text": 255}, "seq", "t").collect()
     assert [(r.row_id, r.length) for r in ln] == [(1, 256)]
     assert check_unique(df.withColumn("name", F.lit(None).cast("string")), ["name"]).count() == 0
+
+
+def test_numbered_tables_are_written_once(spark):
+    """A table in the order of its ids is stored without them and has them when it is read."""
+    store = TableStore(spark, run_folder(spark, "numbered"))
+    rows = spark.range(1000).selectExpr("(id * 37) % 1000 AS k", "id AS v").repartition(5)
+    version = store.write(merge.place_rows(rows, ["k"], 4), "t")
+    assert "id" not in spark.read.parquet(store.version_path("t", version)).columns
+    table = store.read("t", version)
+    assert table.columns == ["id", "k", "v"]
+    assert sorted((r.id, r.k) for r in table.collect()) == [(i + 1, i) for i in range(1000)]
