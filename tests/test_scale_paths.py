@@ -14,6 +14,7 @@ from stellate.operators import staging as stg
 from stellate.operators import warehouse as wh
 from stellate.plans import report_jobs
 from stellate.plans.pipeline import LOAD_CLOCK, Pipeline
+from stellate.session import cut_plan
 
 
 def test_shuffled_salted_lookups_give_the_same_staging_and_fact(spark, small, monkeypatch):
@@ -118,3 +119,20 @@ def test_staging_moves_whole_writes_and_drops_rejected_ones_first(spark, monkeyp
     assert "customer_number" in joins[0]  # the outermost join comes last
     staged = {r.nk: r.price for r in stg.stage_sales_from_resolved(resolved).collect()}
     assert staged == {i % 500: i for i in range(600) if i % 4 < 2}
+
+
+def test_rows_of_hot_keys_are_joined_where_they_are(spark, monkeypatch):
+    """Only rows of cold keys are shuffled for a large key table, and rows without a key are kept."""
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    sales = spark.range(0, 4000, 1, 4).selectExpr(
+        "id", "CASE WHEN id % 10 < 7 THEN 7 WHEN id % 10 < 9 THEN id % 200 END AS k").withColumn("read_in", F.spark_partition_id())
+    sales = cut_plan(sales)
+    numbers = spark.range(150).selectExpr("id AS number", "id * 10 AS v")
+    joined = skew.lookup_joins(sales, [("k", numbers, "number")], "left", salt_from="id")
+    assert sorted((r.id, r.v) for r in joined.collect()) == [
+        (i, k * 10 if k is not None and k < 150 else None) for i in range(4000) for k in [7 if i % 10 < 7 else i % 200 if i % 10 < 9 else None]]
+    file = F.struct("read_in", F.spark_partition_id().alias("now_in"))
+    moves = {tuple(r.file) for r in joined.where("k = 7").select(file.alias("file")).distinct().collect()}
+    assert len({old for old, _ in moves}) == len(moves) == 4
+    found = skew.lookup_joins(sales, [("k", numbers, "number")], salt_from="id")
+    assert found.count() == joined.where("v IS NOT NULL").count()
