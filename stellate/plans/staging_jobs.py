@@ -96,8 +96,9 @@ def unresolved_sales(spark: SparkSession, root: str) -> DataFrame:
         F.col("id_store").isNull().alias("ms"),
         F.col("id_article").isNull().alias("ma"),
     )
-    per_nk = per_write.groupBy("nk").agg(
-        F.count_distinct("seq").alias("writes"),
+    # Few writes share a sale number: counting in maps before the shuffle would hold nearly all of them in memory.
+    per_nk = per_write.repartition("nk").groupBy("nk").agg(
+        F.size(F.collect_set("seq")).cast("long").alias("writes"),
         F.max("seq").alias("last_seq"),
         F.max(F.col("ok").cast("int")).alias("any_ok"),
         F.bool_or("mc").alias("missing_customer"),

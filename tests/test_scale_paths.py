@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stellate.operators import skew
 from stellate.operators import staging as stg
 from stellate.operators import warehouse as wh
-from stellate.plans import report_jobs
+from stellate.plans import report_jobs, staging_jobs
 from stellate.plans.pipeline import LOAD_CLOCK, Pipeline
 from stellate.session import cut_plan
 
@@ -136,3 +136,9 @@ def test_rows_of_hot_keys_are_joined_where_they_are(spark, monkeypatch):
     assert len({old for old, _ in moves}) == len(moves) == 4
     found = skew.lookup_joins(sales, [("k", numbers, "number")], salt_from="id")
     assert found.count() == joined.where("v IS NOT NULL").count()
+
+
+def test_sale_numbers_are_counted_after_the_shuffle(spark, small):
+    """No task counts the writes of sale numbers that it holds only in part."""
+    plan = staging_jobs.unresolved_sales(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert 0 <= plan.rindex("partial_") < plan.index("hashpartitioning(nk")
